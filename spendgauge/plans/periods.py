@@ -194,15 +194,6 @@ def period_past_due(spark: SparkSession, tables_dir: str, as_of: str | datetime
     return past_due(read_table(spark, tables_dir, INGEST_LEDGER), as_of)
 
 
-def period_past_due_sql(as_of: str) -> str:
-    return f"""
-WITH ids AS (SELECT DISTINCT period_id FROM ingest_ledger),
-e AS (SELECT period_id, CASE WHEN {valid_id('period_id')}
-        THEN timezone('UTC', try_strptime(split_part(period_id, '-', 2), '%Y%m%d%H%M%S')) END AS period_end FROM ids)
-SELECT period_id, period_end, period_end < TIMESTAMPTZ '{as_of}' AS past_due FROM e
-"""
-
-
 # --- report-table period checks ---------------------------------------------------
 
 def period_continuity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,8 +233,9 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = (read_table(spark, tables_dir, CUR_LINE_ITEMS).where(F.col("period_id").isNotNull())
              .groupBy("period_id").agg(F.min("delivered_at").alias("delivered_at")))
     newer = first.select(F.col("period_id").alias("_q"), F.col("delivered_at").alias("_qd"))
-    # The period catalogue is small, so the non-equi self-join runs on it alone.
-    pairs = first.join(F.broadcast(newer), (F.col("_q") > F.col("period_id")) & (F.col("_qd") < F.col("delivered_at")))
+    # A non-equi self-join of the period catalogue (one row per period, never
+    # report rows); only qualifying pairs are produced.
+    pairs = first.join(newer, (F.col("_q") > F.col("period_id")) & (F.col("_qd") < F.col("delivered_at")))
     return (pairs.groupBy("period_id", "delivered_at")
             .agg(F.count(F.lit(1)).cast("int").alias("newer_before")))
 

@@ -43,3 +43,60 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str | None]:
+    """Values of partition ``column`` present in a partitioned table, from its folder names.
+
+    Only the top-level directory listing is read (no data files), so this
+    stays cheap however large the partitions are.  The default partition
+    (NULL) is returned as None.
+    """
+    jvm, hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    prefix = column + "="
+    values = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            value = unescape(name[len(prefix):])
+            values.append(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
+    return values
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version folder (``v-<number>`` holding ``_SUCCESS``) under ``root``."""
+    jvm, hpath, fs = _fs(spark, root)
+    if not fs.exists(hpath):
+        return None
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v-") and name[2:].isdigit():
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker) and (best is None or int(name[2:]) > int(best[2:])):
+                best = name
+    return f"{root.rstrip('/')}/{best}" if best else None
+
+
+def write_new_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version folder under ``root`` and return its path.
+
+    Readers take the newest folder whose write committed (``_SUCCESS``), so a
+    table is replaced atomically: a failed write leaves the previous version
+    current, and no version is ever modified in place.
+    """
+    spark = df.sparkSession
+    current = latest_version(spark, root)
+    number = int(current.rsplit("/v-", 1)[1]) + 1 if current else 1
+    path = f"{root.rstrip('/')}/v-{number:010d}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
