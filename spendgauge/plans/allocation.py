@@ -190,7 +190,8 @@ def rejected_cost_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
                     F.coalesce("published_cost", zero).alias("published_cost"),
                     F.coalesce("rejected_cost", zero).alias("rejected_cost"),
                     F.coalesce("rejected_groups", F.lit(0).cast("long")).alias("rejected_groups"))
-            .withColumn("balanced", F.col("published_cost") + F.col("rejected_cost") == F.col("positive_cost")))
+            .withColumn("balanced", F.col("published_cost").cast("decimal(37,10)")
+                        + F.col("rejected_cost").cast("decimal(37,10)") == F.col("positive_cost")))
 
 
 REJECTED_COST_RECONCILIATION_SQL = f"""
