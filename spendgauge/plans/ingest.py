@@ -188,3 +188,17 @@ def ingest_ledger_merge(spark: SparkSession, tables_dir: str, as_of: str | datet
     written = spark.read.parquet(path)
     return written.select("bucket", "period_id", parse_rfc3339("first_seen").alias("first_seen"))
 
+
+
+# --- report files -----------------------------------------------------------------------
+
+def load_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every CSV report under ``folder`` by header name, every column as text.
+
+    Reports whose headers differ are unioned by column name; a column a
+    report lacks is NULL there.  ``key=value`` folders (such as
+    ``period_id=<id>``) become columns, and ``ragged`` flags rows whose field
+    count does not match their header.
+    """
+    from spendgauge.sources.reports import list_report_files, read_reports
+    return read_reports(spark, list_report_files(spark, folder), base_path=folder)
