@@ -122,10 +122,13 @@ def discount_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
            .groupBy("period_id", F.col("product_product_name").alias("product"))
            .agg(_sum_or_zero(F.when(kind.isin(ON_DEMAND_TYPES), cost)).alias("od"),
                 _sum_or_zero(F.when(kind.isin(DISCOUNTED_TYPES), cost)).alias("dc")))
-    return (agg.where(F.col("od") + F.col("dc") > 0)
+    # Sums are decimal(38,10); adding two of them would round to nine places,
+    # so the total is formed at precision 37.
+    total = F.col("od").cast("decimal(37,10)") + F.col("dc").cast("decimal(37,10)")
+    return (agg.where(total > 0)
             .select("period_id", "product", F.col("od").cast("double").alias("on_demand"),
                     F.col("dc").cast("double").alias("discounted"),
-                    (F.col("dc").cast("double") / (F.col("od") + F.col("dc")).cast("double")).alias("coverage")))
+                    (F.col("dc").cast("double") / total.cast("double")).alias("coverage")))
 
 
 DISCOUNT_COVERAGE_SQL = f"""
