@@ -8,23 +8,22 @@ fetched again.
 The set of deliveries is metadata: one entry per (period, delivery time),
 tens to thousands of entries however large the reports are.  It is computed
 with a partial aggregate over two columns, brought to the driver, and turned
-into a filter.  For a handful of periods the filter is a disjunction of
-equalities that Parquet pushes down to row groups (and that prunes
-partitions of period-partitioned tables); beyond that it is a broadcast
-semi-join whose size has just been counted, and past the broadcast bound a
-shuffled semi-join.
+into a filter.  For a few deliveries (the current report, the previous one)
+the filter is a disjunction of equalities that Parquet pushes down to row
+groups and that prunes partitions of period-partitioned tables; beyond that
+it is a broadcast hash semi-join whose size is the counted number of
+deliveries, and past the broadcast bound a shuffled semi-join.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most this many (period, delivery) pairs become a pushed-down OR filter.
-MAX_FILTER_KEYS = 64
+# At most this many (period, delivery) pairs become a pushed-down OR filter;
+# more become a hash semi-join, which costs one lookup per row.
+MAX_FILTER_KEYS = 16
 # At most this many pairs are broadcast; a pair is ~60 bytes, so the bound
 # keeps the broadcast relation well under a few megabytes.
 MAX_BROADCAST_KEYS = 50_000
@@ -105,13 +104,3 @@ def current_report(raw: DataFrame, rank: int = 0) -> DataFrame:
     if len(keys) <= rank:
         return raw.where(F.lit(False))
     return rows_of(raw, [keys[rank]])
-
-
-def report_period_ids(raw: DataFrame, count: int) -> list[str]:
-    """The ``count`` greatest period ids, newest first."""
-    return [k.period_id for k in newest_first_deliveries(raw, count)]
-
-
-def to_datetime_utc(micros: int) -> datetime:
-    from datetime import timezone, timedelta
-    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)

@@ -62,12 +62,20 @@ def write_exposition(lines: DataFrame, path: str) -> None:
 
 
 def export_rollup(rollup: DataFrame, output_dir: str, prefix: str = DEFAULT_PREFIX) -> ExportPaths:
-    """Write the samples, rejects and exposition text of a rollup under ``output_dir``."""
+    """Write the samples, rejects and exposition text of a rollup under ``output_dir``.
+
+    The rollup is computed once and written as ``groups``; samples, rejects
+    and the exposition all derive from that table, so the report is not
+    scanned again for each output.
+    """
     out = output_dir.rstrip("/")
     paths = ExportPaths(f"{out}/samples", f"{out}/rejects", f"{out}/metrics.prom")
-    samples, rejects = to_samples(rollup, prefix)
+    spark = rollup.sparkSession
+    rollup.write.mode("overwrite").parquet(f"{out}/groups")
+    groups = spark.read.parquet(f"{out}/groups")
+    samples, rejects = to_samples(groups, prefix)
     rejects.write.mode("overwrite").parquet(paths.rejects)
     samples.write.mode("overwrite").parquet(paths.samples)
-    written = rollup.sparkSession.read.parquet(paths.samples)
+    written = spark.read.parquet(paths.samples)
     write_exposition(exposition_lines(written), paths.text)
     return paths

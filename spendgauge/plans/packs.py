@@ -37,6 +37,12 @@ class PackResult:
     samples: DataFrame
     rejects: DataFrame
     conflicts: DataFrame
+    cached: list | None = None
+
+    def release(self) -> None:
+        """Drop the per-file results kept in memory for the run."""
+        for df in self.cached or []:
+            df.unpersist()
 
 
 def read_pack_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,14 +96,23 @@ def analyse(spark: SparkSession, queries: list[tuple[str, str]], prefix: str = D
     return plans, spark.createDataFrame(conflicts, CONFLICT_SCHEMA)
 
 
-def run_queries(spark: SparkSession, queries: list[tuple[str, str]], prefix: str = DEFAULT_PREFIX) -> PackResult:
-    """Run pack queries over the registered aliases and merge their samples."""
+def run_queries(spark: SparkSession, queries: list[tuple[str, str]], prefix: str = DEFAULT_PREFIX,
+                keep_results: bool = False) -> PackResult:
+    """Run pack queries over the registered aliases and merge their samples.
+
+    With ``keep_results`` each file's result is kept in memory while both
+    samples and rejects are written, so every query runs once; call
+    ``PackResult.release`` afterwards.
+    """
     plans, conflicts = analyse(spark, queries, prefix)
-    samples, rejects = [], []
+    samples, rejects, cached = [], [], []
     for seq, file_name, result, published in plans:
         labels, metrics = split_columns(result.columns)
         if not metrics:
             continue
+        if keep_results:
+            result = result.persist()
+            cached.append(result)
         file_samples, file_rejects = to_samples(result.withColumn("_seq", F.lit(seq)), prefix, extra=["_seq"])
         keep = [metric_name(c, prefix) for c in published]
         samples.append(file_samples.where(F.col("metric").isin(keep)))
@@ -115,7 +130,7 @@ def run_queries(spark: SparkSession, queries: list[tuple[str, str]], prefix: str
     else:
         series = spark.createDataFrame([], SAMPLE_SCHEMA)
         all_rejects = spark.createDataFrame([], REJECT_SCHEMA)
-    return PackResult(series, all_rejects, conflicts)
+    return PackResult(series, all_rejects, conflicts, cached)
 
 
 def run_pack(pack: DataFrame, report_table: DataFrame, prefix: str = DEFAULT_PREFIX,
@@ -127,13 +142,16 @@ def run_pack(pack: DataFrame, report_table: DataFrame, prefix: str = DEFAULT_PRE
     """
     spark = report_table.sparkSession
     register_recency_views(report_table)
-    result = run_queries(spark, pack_queries(pack), prefix)
+    result = run_queries(spark, pack_queries(pack), prefix, keep_results=output_dir is not None)
     if output_dir is None:
         return result
     out = output_dir.rstrip("/")
-    result.samples.write.mode("overwrite").parquet(f"{out}/series")
-    result.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    result.conflicts.write.mode("overwrite").parquet(f"{out}/conflicts")
+    try:
+        result.samples.write.mode("overwrite").parquet(f"{out}/series")
+        result.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+        result.conflicts.write.mode("overwrite").parquet(f"{out}/conflicts")
+    finally:
+        result.release()
     return PackResult(spark.read.parquet(f"{out}/series"), spark.read.parquet(f"{out}/rejects"),
                       spark.read.parquet(f"{out}/conflicts"))
 
