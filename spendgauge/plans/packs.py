@@ -15,6 +15,7 @@ the later file wins and, within a file, the greater value.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,14 @@ def read_pack_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "file_name string, is_dir boolean, sql_text string")
 
 
+ALIAS_PATTERN = re.compile(r"report-(?:current|[0-9]+)\.csv")
+
+
+def referenced_aliases(queries: list[tuple[str, str]]) -> set[str]:
+    """Recency aliases named anywhere in the pack's SQL text."""
+    return {m.group(0) for _, text in queries for m in ALIAS_PATTERN.finditer(text or "")}
+
+
 def pack_queries(pack: DataFrame) -> list[tuple[str, str]]:
     """``(file_name, sql_text)`` of the pack's files in name order; folders are skipped."""
     rows = pack.where(~F.col("is_dir")).select("file_name", "sql_text").collect()
@@ -141,8 +150,9 @@ def run_pack(pack: DataFrame, report_table: DataFrame, prefix: str = DEFAULT_PRE
     as tables and the result reads them back.
     """
     spark = report_table.sparkSession
-    register_recency_views(report_table)
-    result = run_queries(spark, pack_queries(pack), prefix, keep_results=output_dir is not None)
+    queries = pack_queries(pack)
+    register_recency_views(report_table, only=referenced_aliases(queries))
+    result = run_queries(spark, queries, prefix, keep_results=output_dir is not None)
     if output_dir is None:
         return result
     out = output_dir.rstrip("/")
@@ -184,6 +194,7 @@ def line_item_query_pack(spark: SparkSession, tables_dir: str, output_dir: str |
 def metric_family_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per allocation-pack file and metric: its label set and whether it is published or a conflict."""
     files, reports = _stored_pack(spark, tables_dir, "allocation")
-    register_recency_views(reports)
-    _, conflicts = analyse(spark, pack_queries(files))
+    queries = pack_queries(files)
+    register_recency_views(reports, only=referenced_aliases(queries))
+    _, conflicts = analyse(spark, queries)
     return conflicts

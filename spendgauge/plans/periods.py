@@ -140,18 +140,27 @@ def recency_alias_table(raw: DataFrame) -> DataFrame:
     return recency_ranks(first).select("period_id", "rank", "alias", "rows")
 
 
-def register_recency_views(raw: DataFrame, columns: list[str] | None = None) -> list[tuple[str, str]]:
+def alias_of(rank: int) -> str:
+    """Alias of the report ranked ``rank`` (0 is the current period)."""
+    return "report-current.csv" if rank == 0 else f"report-{rank}.csv"
+
+
+def register_recency_views(raw: DataFrame, columns: list[str] | None = None,
+                           only: set[str] | None = None) -> list[tuple[str, str]]:
     """Create one temp view per alias over that period's report; returns (alias, period_id).
 
     Views hold the table's columns except ``period_id`` and ``delivered_at``
     (or ``columns`` when given).  Each view filters the table on one
     (period, delivery) pair, so a query over an alias reads one period.
+    ``only`` limits the views to the named aliases.
     """
     keys = deliveries.first_deliveries(raw)
     cols = columns or [c for c in raw.columns if c not in ("period_id", "delivered_at")]
     out = []
     for rank, key in enumerate(keys):
-        alias = "report-current.csv" if rank == 0 else f"report-{rank}.csv"
+        alias = alias_of(rank)
+        if only is not None and alias not in only:
+            continue
         deliveries.rows_of(raw, [key]).select(*[F.col(f"`{c}`") for c in cols]) \
             .createOrReplaceTempView(f"`{alias}`")
         out.append((alias, key.period_id))

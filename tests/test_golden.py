@@ -180,3 +180,28 @@ def test_conflict_analysis_inspects_columns_only(spark):
     spark.createDataFrame([("a",)], "team string").createOrReplaceTempView("golden_cols")
     _, conflicts = analyse(spark, [("a.sql", "SELECT team FROM golden_cols")])
     assert conflicts.count() == 0
+
+
+def test_bucket_listing_and_manifest_files(spark, tmp_path):
+    from spendgauge.plans.manifests import read_manifests
+    from spendgauge.sources.bucket import discovered_reports, list_objects
+
+    bucket = tmp_path / "bucket"
+    (bucket / "archive").mkdir(parents=True)
+    (bucket / "20240101000000-20240102000000.csv").write_text("a\n1\n")
+    (bucket / "archive" / "20231231000000-20240101000000.csv").write_text("a\n1\n")
+    (bucket / "notes.json").write_text("{}")
+    report = bucket / "cur" / "20240101000000-20240102000000"
+    report.mkdir(parents=True)
+    (report / "cur-Manifest.json").write_text(
+        '{"assemblyId": "x", "contentType": "text/csv", "bucket": "bkt",'
+        ' "billingPeriod": {"start": "20240101T000000.000Z", "end": "20240102T000000.000Z"},'
+        ' "reportKeys": ["/cur/20240101000000-20240102000000/x/cur-1.csv.gz"]}')
+    listing = list_objects(spark, str(bucket), "bkt")
+    keys = sorted(r["key"] for r in listing.collect())
+    assert "archive/20231231000000-20240101000000.csv" in keys and "notes.json" in keys
+    ids = sorted(r["period_id"] for r in discovered_reports(listing).collect())
+    assert ids == ["20231231000000-20240101000000", "20240101000000-20240102000000"]
+    manifests = read_manifests(spark, str(report / "cur-Manifest.json"))
+    row = validate(manifests, "bkt").collect()[0]
+    assert (row["period_id"], row["status"], row["key_count"]) == ("20240101000000-20240102000000", "ok", 1)
