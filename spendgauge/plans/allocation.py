@@ -22,6 +22,10 @@ from spendgauge.sources.tables import ALLOCATION_ROWS, read_table, write_partiti
 
 LABEL_COLS = ", ".join(alloc.LABEL_COLUMNS)
 
+# Files per report period when a rollup history is written; the rollup is
+# aggregated, so a few files per period hold it.
+ROLLUP_FILES_PER_PERIOD = 4
+
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ALLOCATION_ROWS)
@@ -79,7 +83,8 @@ def allocation_rollup_history(spark: SparkSession, tables_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """The allocation rollup for every loaded period, written partitioned by report period."""
     out = output_dir or work_dir(spark, "allocation_rollup_history")
-    write_partitioned(allocation_rollup_history_of(_rows(spark, tables_dir)), out, "report_period")
+    write_partitioned(allocation_rollup_history_of(_rows(spark, tables_dir)), out, "report_period",
+                      files_per_partition=ROLLUP_FILES_PER_PERIOD)
     written = spark.read.parquet(out)
     return written.select("report_period", *alloc.ROLLUP_COLUMNS)
 

@@ -20,6 +20,10 @@ from spendgauge.plans.sqlparts import current_report_cte, num, reports_cte
 from spendgauge.session import work_dir
 from spendgauge.sources.tables import CUR_LINE_ITEMS, read_table, write_partitioned
 
+# Files per report period when a rollup history is written; the rollup is
+# aggregated, so a few files per period hold it.
+ROLLUP_FILES_PER_PERIOD = 4
+
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CUR_LINE_ITEMS)
@@ -99,7 +103,8 @@ def line_item_rollup_history(spark: SparkSession, tables_dir: str,
                              output_dir: str | None = None) -> DataFrame:
     """The line-item rollup of every loaded period, written partitioned by report period."""
     out = output_dir or work_dir(spark, "line_item_rollup_history")
-    write_partitioned(line_item_rollup_history_of(_rows(spark, tables_dir)), out, "report_period")
+    write_partitioned(line_item_rollup_history_of(_rows(spark, tables_dir)), out, "report_period",
+                      files_per_partition=ROLLUP_FILES_PER_PERIOD)
     return spark.read.parquet(out).select("report_period", *li.ROLLUP_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from spendgauge.functions.periods import parse_compact_utc, parse_report_time
 from spendgauge.operators import deliveries
 from spendgauge.operators import line_items as li
 from spendgauge.plans.sqlparts import num, reports_cte
-from spendgauge.session import work_dir
+from spendgauge.session import checkpoint_root, work_dir
 from spendgauge.sources.tables import ALLOCATION_ROWS, CUR_LINE_ITEMS, read_table, write_partitioned
 
 COST_SQL = num("line_item_unblended_cost")
@@ -55,18 +55,35 @@ FROM d GROUP BY period_id HAVING count(*) > 1
 """
 
 
+# Repeated (delivery, line id) keys broadcast to the full-row pass; each key
+# is under 100 bytes, so the bound keeps the broadcast below ~20 MB.
+MAX_BROADCAST_DUPLICATES = 200_000
+LINE_KEY = ["period_id", "delivered_at", "identity_line_item_id"]
+
+
 def duplicate_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line ids repeated within one delivery: copies, and how many distinct rows they hold.
 
-    Rows are first collapsed to distinct full rows (exact repeats merge in the
-    map-side partial aggregate), then counted per id.
+    Two passes keep the wide rows out of the big shuffle.  First the narrow
+    key (delivery and line id) is counted, which finds the repeated ids.
+    Then only the rows of those ids are compared column by column: the
+    repeated keys are broadcast to a semi-join when their counted number is
+    within bound, else joined with a shuffle.
     """
     raw = _raw(spark, tables_dir)
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = (distinct_rows.groupBy("period_id", "delivered_at",
-                                    F.col("identity_line_item_id").alias("line_item_id"))
-              .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("distinct_rows")))
-    return per_id.where(F.col("copies") > 1)
+    copies = (raw.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") > 1))
+    checkpoint_root(spark)
+    copies = copies.checkpoint(eager=True)
+    repeated = copies.select(*LINE_KEY)
+    if copies.count() <= MAX_BROADCAST_DUPLICATES:
+        repeated = F.broadcast(repeated)
+    candidates = raw.join(repeated, LINE_KEY, "left_semi")
+    distinct_rows = (candidates.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+                     .groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("distinct_rows")))
+    return copies.join(distinct_rows, LINE_KEY).select(
+        "period_id", "delivered_at", F.col("identity_line_item_id").alias("line_item_id"),
+        "copies", "distinct_rows")
 
 
 DUPLICATE_LINE_ITEMS_SQL = """

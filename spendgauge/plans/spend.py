@@ -19,6 +19,7 @@ from spendgauge.operators import line_items as li
 from spendgauge.operators.deliveries import MAX_BROADCAST_KEYS
 from spendgauge.operators.ordering import top_k
 from spendgauge.plans.sqlparts import num, reports_cte, row_positive_cost
+from spendgauge.session import checkpoint_root
 from spendgauge.sources.tables import ALLOCATION_ROWS, CUR_LINE_ITEMS, read_table
 
 COST_SQL = num("line_item_unblended_cost")
@@ -372,7 +373,8 @@ def approx_distinct_resources(spark: SparkSession, tables_dir: str) -> DataFrame
         "period_id", F.col("product_product_name").alias("product"), "line_item_resource_id")
     est = (reports.groupBy("period_id", "product")
            .agg(F.approx_count_distinct("line_item_resource_id", DISTINCT_RSD).alias("resources")))
-    est = est.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else est.cache()
+    checkpoint_root(spark)
+    est = est.checkpoint(eager=True)
     small = est.where(F.col("resources") < EXACT_BELOW).select("period_id", "product")
     n_small = small.count()
     if n_small == 0:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ALLOCATION_ROWS = "allocation_rows"
 CUR_LINE_ITEMS = "cur_line_items"
@@ -22,16 +23,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | str,
-                      mode: str = "overwrite") -> None:
+                      mode: str = "overwrite", files_per_partition: int | None = None) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes a rerun for the same partitions
-    idempotent and leaves every other partition alone.  There is no shuffle
-    on the partition column: one period may hold a third of all rows, and a
-    repartition by period would put it in a single task.  Each task writes
-    the partitions it holds instead.
+    idempotent and leaves every other partition alone.
+
+    Raw report rows are written as they are: one period may hold a third of
+    all rows, and a repartition by period would put it in a single task, so
+    each task writes the partitions it holds.  Aggregated outputs, whose
+    rows are spread over all reduce tasks, pass ``files_per_partition``: rows
+    are then shuffled by partition value and a hash salt, so each partition
+    gets about that many files and a large partition is still written by
+    several tasks.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+    if files_per_partition:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in cols], salt)
     (df.write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
