@@ -12,6 +12,7 @@ map so that a series can be a grouping and join key.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ from pyspark.sql.types import NumericType, StringType
 from spendgauge.functions.labels import LABEL_TYPE, labels_text, sorted_labels
 
 METRIC_COLUMN_PREFIX = "metric_"
+# Prometheus naming rules for metric and label names.
+METRIC_NAME = re.compile(r"^[a-zA-Z_:][a-zA-Z0-9_:]*$")
+LABEL_NAME = re.compile(r"^[a-zA-Z_][a-zA-Z0-9_]*$")
 DEFAULT_PREFIX = "cost_report_"
 SAMPLE_SCHEMA = f"metric string, labels {LABEL_TYPE}, value double"
 
@@ -36,6 +40,14 @@ def metric_name(column: str, prefix: str = DEFAULT_PREFIX) -> str:
     return prefix + column[len(METRIC_COLUMN_PREFIX):]
 
 
+def check_names(labels: list[str], metrics: list[str], prefix: str = DEFAULT_PREFIX) -> None:
+    """Raise ValueError for a metric or label name the metrics store cannot hold."""
+    bad = [metric_name(c, prefix) for c in metrics if not METRIC_NAME.match(metric_name(c, prefix))]
+    bad += [c for c in labels if not LABEL_NAME.match(c) or c.startswith("__")]
+    if bad:
+        raise ValueError(f"invalid metric or label names: {bad}")
+
+
 def _numeric(df: DataFrame, column: str) -> Column:
     dtype = df.schema[column].dataType
     c = F.col(f"`{column}`")
@@ -71,11 +83,14 @@ def to_samples(result: DataFrame, prefix: str = DEFAULT_PREFIX,
     ``extra`` columns (e.g. a query sequence number) are carried into the
     samples unchanged and are neither labels nor metrics.  Rejects hold the
     whole result row and a ``reason``.  A result without metric columns gives
-    no samples.
+    no samples; a metric or label name the metrics store cannot hold raises
+    ``ValueError``.
     """
     extra = list(extra or [])
     body_cols = [c for c in result.columns if c not in extra]
     labels, metrics = split_columns(body_cols)
+    if metrics:
+        check_names(labels, metrics, prefix)
     spark = result.sparkSession
     classified = classify_rows(result.select(*[F.col(f"`{c}`") for c in result.columns]))
     rejects = (classified.where(F.col("_reason").isNotNull())

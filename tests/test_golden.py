@@ -205,3 +205,13 @@ def test_bucket_listing_and_manifest_files(spark, tmp_path):
     manifests = read_manifests(spark, str(report / "cur-Manifest.json"))
     row = validate(manifests, "bkt").collect()[0]
     assert (row["period_id"], row["status"], row["key_count"]) == ("20240101000000-20240102000000", "ok", 1)
+
+
+def test_invalid_metric_or_label_names_raise(spark):
+    import pytest
+    bad_label = spark.createDataFrame([("a", 1)], "`team name` string, metric_cost int")
+    with pytest.raises(ValueError):
+        to_samples(bad_label)
+    bad_metric = spark.createDataFrame([("a", 1)], "team string, `metric_cost-usd` int")
+    with pytest.raises(ValueError):
+        to_samples(bad_metric)
