@@ -384,3 +384,53 @@ SELECT period_id, name,
        CAST(sum(rw) AS DOUBLE) / CAST(sum(rc) AS DOUBLE) AS ram_efficiency
 FROM f WHERE cc IS NOT NULL OR rc IS NOT NULL GROUP BY period_id, name
 """
+
+
+# --- unused capacity ---------------------------------------------------------
+
+def workload_waste_of(reports: DataFrame) -> DataFrame:
+    """Per period and workload: cost of requested CPU and RAM left unused.
+
+    A row's waste is cost x (1 - efficiency), counted when the cost is
+    positive and the efficiency readable; an efficiency above 1 (bursting
+    past the request) wastes nothing.
+    """
+    one = F.lit(1).cast("decimal(18,10)")
+
+    def waste(cost_col: str, eff_col: str):
+        cost, eff = number(cost_col), number(eff_col)
+        unused = F.greatest(one - eff.try_cast("decimal(18,10)"), F.lit(0).cast("decimal(18,10)"))
+        return F.when((cost > 0) & eff.isNotNull(), _weighted(unused, cost))
+
+    rows = reports.where(F.col("name").isNotNull()).select(
+        "period_id", "name", waste("cpuCost", "cpuEfficiency").alias("cw"),
+        waste("ramCost", "ramEfficiency").alias("rw"))
+    agg = rows.groupBy("period_id", "name").agg(F.sum("cw").alias("cw"), F.sum("rw").alias("rw"))
+    return agg.where(F.col("cw").isNotNull() | F.col("rw").isNotNull()).select(
+        "period_id", "name",
+        F.coalesce(F.col("cw").cast("double"), F.lit(0.0)).alias("cpu_waste"),
+        F.coalesce(F.col("rw").cast("double"), F.lit(0.0)).alias("ram_waste"),
+        (F.coalesce(F.col("cw").cast("double"), F.lit(0.0))
+         + F.coalesce(F.col("rw").cast("double"), F.lit(0.0))).alias("total_waste"))
+
+
+def workload_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of unused requested CPU and RAM per workload and period."""
+    return workload_waste_of(deliveries.reports(_rows(spark, tables_dir)))
+
+
+WORKLOAD_WASTE_SQL = f"""
+WITH {reports_cte('allocation_rows')},
+r AS (SELECT period_id, name,
+             CASE WHEN {num('"cpuCost"')} > 0 AND {num('"cpuEfficiency"')} IS NOT NULL
+                  THEN CAST(greatest(1 - {num('"cpuEfficiency"')}, 0) AS DECIMAL(18,10))
+                       * CAST({num('"cpuCost"')} AS DECIMAL(20,10)) END AS cw,
+             CASE WHEN {num('"ramCost"')} > 0 AND {num('"ramEfficiency"')} IS NOT NULL
+                  THEN CAST(greatest(1 - {num('"ramEfficiency"')}, 0) AS DECIMAL(18,10))
+                       * CAST({num('"ramCost"')} AS DECIMAL(20,10)) END AS rw
+      FROM rep WHERE name IS NOT NULL)
+SELECT period_id, name, coalesce(CAST(sum(cw) AS DOUBLE), 0) AS cpu_waste,
+       coalesce(CAST(sum(rw) AS DOUBLE), 0) AS ram_waste,
+       coalesce(CAST(sum(cw) AS DOUBLE), 0) + coalesce(CAST(sum(rw) AS DOUBLE), 0) AS total_waste
+FROM r GROUP BY period_id, name HAVING sum(cw) IS NOT NULL OR sum(rw) IS NOT NULL
+"""
