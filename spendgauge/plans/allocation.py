@@ -20,8 +20,6 @@ from spendgauge.plans.sqlparts import components_cte, current_report_cte, num, r
 from spendgauge.session import work_dir
 from spendgauge.sources.tables import ALLOCATION_ROWS, read_table, write_partitioned
 
-LABEL_COLS = ", ".join(alloc.LABEL_COLUMNS)
-
 # Files per report period when a rollup history is written; the rollup is
 # aggregated, so a few files per period hold it.
 ROLLUP_FILES_PER_PERIOD = 4

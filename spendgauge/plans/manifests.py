@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendgauge.functions.periods import usable_ledger_time
 from spendgauge.session import work_dir
-from spendgauge.sources.ledger import read_ledger, write_ledger
+from spendgauge.sources.ledger import write_ledger
 from spendgauge.sources.reports import read_reports
 from spendgauge.sources.tables import BUCKET_OBJECTS, INGEST_LEDGER, REPORT_MANIFESTS, read_table
 
