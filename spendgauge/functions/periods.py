@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Go's zero time: a ledger entry holding it has no known first-seen time.
 ZERO_TIME_TEXT = "0001-01-01T00:00:00Z"
 
-# RFC 3339 as written by the exporter's ledger: optional fraction of up to nine
+# RFC 3339 as written in the ledger: optional fraction of up to nine
 # digits (kept to microseconds, the rest dropped) and a zone designator.
 RFC3339_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 

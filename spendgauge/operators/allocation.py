@@ -1,7 +1,7 @@
 """Workload cost-allocation reports: components, rollups and workload costs.
 
 An allocation report has one wide row per workload and period with five cost
-components.  The exporter's query turns every row into one (usage type,
+components.  The rollup turns every row into one (usage type,
 amount, cost) row per component, keeps positive costs, and sums by nine
 labels.  Here the five components are produced by one ``inline`` over an
 array of structs, so the report is scanned once rather than once per
@@ -64,7 +64,7 @@ def positive_components(report: DataFrame, keep: list[str] | None = None) -> Dat
 
 
 def rollup(report: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """The exporter's allocation rollup, optionally per extra key columns ``by``.
+    """The allocation rollup, optionally per extra key columns ``by``.
 
     One row per distinct label combination (NULL being a value), summing
     amounts (efficiencies are summed, not averaged) and costs.  Repeats count

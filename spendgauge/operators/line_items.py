@@ -1,6 +1,6 @@
 """Cost and usage report line items: projection, filter and rollup.
 
-The exporter's line-item query keeps lines with a positive unblended cost and
+The line-item rollup keeps lines with a positive unblended cost and
 sums usage and cost by the report's billing period, product, operation, line
 type, usage type, pricing unit and currency.  It groups by the raw start and
 end columns, not by their concatenation.
@@ -20,7 +20,7 @@ COST = "line_item_unblended_cost"
 AMOUNT = "line_item_usage_amount"
 RATE = "line_item_unblended_rate"
 
-# Report column -> exporter label, in the exporter's output order.
+# Report column -> gauge label, in the rollup's output order.
 LABEL_SOURCES = [
     ("product", "product_product_name"),
     ("operation", "line_item_operation"),
@@ -36,7 +36,7 @@ GROUP_COLUMNS = [START, END] + [src for _, src in LABEL_SOURCES] + [CURRENCY_SOU
 
 
 def project_labels(report: DataFrame) -> DataFrame:
-    """One row per line: the exporter's labels and measures, before any filter."""
+    """One row per line: the gauge labels and measures, before any filter."""
     return report.select(
         period_label(START, END).alias("period"),
         *[F.col(src).alias(label) for label, src in LABEL_SOURCES],

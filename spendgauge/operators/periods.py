@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The exporter caches the newest three periods of a bucket.
+# A sync fetches the newest three periods of a bucket.
 LATEST_COUNT = 3
 
 

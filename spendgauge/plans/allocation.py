@@ -47,7 +47,7 @@ SELECT name, operation, "type", "start", "end", usage_type, amount, cost FROM co
 # --- rollups ---------------------------------------------------------------
 
 def allocation_rollup_of(report: DataFrame) -> DataFrame:
-    """The exporter's allocation rollup of one report, ordered by period, product, operation."""
+    """The allocation rollup of one report, ordered by period, product, operation."""
     return alloc.rollup(report).orderBy("period", "product", "operation")
 
 

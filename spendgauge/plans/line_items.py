@@ -46,7 +46,7 @@ _ROLLUP_SELECT_SQL = f"""
 # --- projection and filter -------------------------------------------------
 
 def label_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-period lines projected onto the exporter's labels and measures."""
+    """Current-period lines projected onto the gauge labels and measures."""
     return li.project_labels(deliveries.current_report(_rows(spark, tables_dir)))
 
 

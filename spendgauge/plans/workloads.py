@@ -1,8 +1,8 @@
 """Workload cost series: last-write series, state upserts, trends and rankings.
 
 A workload's cost in a report is the sum over its rows of the five
-components, each counted only when its cost is positive.  The exporter
-publishes it as ``cost_report_workload_cost{name="..."}``; a later write of
+components, each counted only when its cost is positive.  It is
+published as ``cost_report_workload_cost{name="..."}``; a later write of
 the same series replaces its value.
 """
 

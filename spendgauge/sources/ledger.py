@@ -1,7 +1,7 @@
 """The ingest ledger: when each bucket's period was first seen.
 
 The ledger is a small table ``(bucket, period_id, first_seen, state_version)``
-with ``first_seen`` kept as RFC 3339 text, as the exporter's state file
+with ``first_seen`` kept as RFC 3339 text, as the state file
 holds it.  Go's zero time and NULL mean "unknown".  Entries are never
 pruned; a merge keeps an existing usable time and fills a missing one.
 
