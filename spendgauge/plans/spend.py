@@ -323,6 +323,10 @@ def spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = (daily_costs(_reports(spark, tables_dir)).where(F.col("net_cost").isNotNull())
              .select("product", F.unix_date("day").cast("double").alias("t"),
                      F.col("net_cost").cast("double").alias("y"), "day"))
+    # The daily series (products x days) is small and read twice: once for
+    # the last day, once for the fit.
+    checkpoint_root(spark)
+    daily = daily.checkpoint(eager=True)
     last_day = daily.agg(F.max("day")).collect()[0][0]
     fit = (daily.groupBy("product")
            .agg(F.count(F.lit(1)).alias("n"), F.covar_pop("t", "y").alias("cov"),
