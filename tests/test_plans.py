@@ -55,3 +55,16 @@ def test_rollup_aggregates_partially_before_the_shuffle(spark, sf0001):
     df.collect()
     plan = _plan(df)
     assert "partial_sum" in plan
+
+
+def test_each_alias_view_reads_one_delivery(spark, sf0001):
+    from spendgauge.plans.periods import register_recency_views
+    from spendgauge.sources.tables import ALLOCATION_ROWS, read_table
+
+    views = register_recency_views(read_table(spark, sf0001, ALLOCATION_ROWS))
+    assert views[0][0] == "report-current.csv" and views[1][0] == "report-1.csv"
+    for alias, period_id in views[:3]:
+        plan = _plan(spark.table(f"`{alias}`"))
+        scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+        assert f"EqualTo(period_id,{period_id})" in scan
+        assert "period_id" not in spark.table(f"`{alias}`").columns
