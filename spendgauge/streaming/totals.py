@@ -34,30 +34,38 @@ def upsert_latest(updates: DataFrame, state_location: str) -> None:
     """Keep, per period, the greatest delivery among the stored row and the updates.
 
     For the same delivery the update wins, since it carries the newer
-    running totals.
+    running totals.  The updates (one row per changed delivery) are kept in
+    memory while they are read several times.
     """
     spark = updates.sparkSession
-    fresh = updates.withColumn("_rank", F.lit(1))
-    if path_exists(spark, state_location):
-        periods = [r[0] for r in updates.select("period_id").distinct().collect()]
-        stored = (spark.read.parquet(state_location).where(F.col("period_id").isin(periods))
-                  .select("period_id", "delivered_at", "lines", "positive_cost").withColumn("_rank", F.lit(0)))
-        fresh = fresh.unionByName(stored)
-    best = (fresh.groupBy("period_id")
-            .agg(F.max_by(F.struct("delivered_at", "lines", "positive_cost"),
-                          F.struct("delivered_at", "_rank")).alias("_b"))
-            .select("period_id", "_b.*"))
-    upsert(best, state_location, ["period_id"])
+    updates = updates.persist()
+    try:
+        if updates.isEmpty():
+            return
+        fresh = updates.withColumn("_rank", F.lit(1))
+        if path_exists(spark, state_location):
+            periods = [r[0] for r in updates.select("period_id").distinct().collect()]
+            stored = (spark.read.parquet(state_location).where(F.col("period_id").isin(periods))
+                      .select("period_id", "delivered_at", "lines", "positive_cost").withColumn("_rank", F.lit(0)))
+            fresh = fresh.unionByName(stored)
+        best = (fresh.groupBy("period_id")
+                .agg(F.max_by(F.struct("delivered_at", "lines", "positive_cost"),
+                              F.struct("delivered_at", "_rank")).alias("_b"))
+                .select("period_id", "_b.*"))
+        upsert(best, state_location, ["period_id"])
+    finally:
+        updates.unpersist()
 
 
 def start_totals_stream(spark: SparkSession, source_dir: str, schema, checkpoint_dir: str, state_location: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the running-totals stream over ``source_dir``; returns the running query."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     totals = delivery_totals(reader.parquet(source_dir))
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: upsert_latest(df, state_location) if not df.isEmpty() else None))
+              .foreachBatch(lambda df, bid: upsert_latest(df, state_location)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
