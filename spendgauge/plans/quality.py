@@ -229,9 +229,12 @@ SELECT period_id, outcome, count(*) AS lines, CAST(sum(c) AS DOUBLE) AS cost FRO
 # --- arithmetic and units -------------------------------------------------------------------
 
 def _units(x: Column) -> Column:
-    """number(x) in units of 1e-10 as an exact integer-valued decimal(38,0)."""
-    scaled = number(x).try_cast("decimal(20,10)") * F.lit(10 ** 10).cast("decimal(11,0)")
-    return scaled.cast("decimal(38,0)")
+    """number(x) in units of 1e-10 as an exact integer-valued decimal(38,0).
+
+    decimal(28,10) times 10^10 is typed decimal(38,8) by Spark; the product
+    is a whole number, so nothing is rounded.
+    """
+    return (number(x) * F.lit(10 ** 10).cast("decimal(11,0)")).cast("decimal(38,0)")
 
 
 def rate_mismatch() -> Column:
