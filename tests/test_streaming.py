@@ -85,3 +85,32 @@ def test_period_totals_keep_the_latest_delivery_whatever_the_arrival_order(spark
     row = rows[0]
     assert (row["period_id"], row["lines"], float(row["positive_cost"])) == (P1, 3, 2.0)
     assert row["delivered_at"].astimezone(dt.timezone.utc) == _t(5)
+
+
+def test_csv_report_bucket_stream(spark, tmp_path):
+    import os
+
+    from spendgauge.streaming.files import run_allocation_file_refresh
+
+    bucket = tmp_path / "bucket"
+    bucket.mkdir()
+    header = "start,end,name,operation,type,cpuEfficiency,cpuCost,ramEfficiency,ramCost,networkCost,loadBalancerCost,pvCost\n"
+
+    def put(period_id, minute, lines, columns=header):
+        path = bucket / f"{period_id}.csv"
+        path.write_text(columns + "".join(lines))
+        stamp = 1_790_000_000 + minute * 60
+        os.utime(path, (stamp, stamp))
+
+    put(P1, 1, ["S,E,a,run,pod,0.5,1,0.5,0,0,0,0\n", "S,E,b,run,pod,0.5,2,0.5,0,0,0,\n"])
+    # The next report lists its columns in another order.
+    put(P2, 2, ["5,a,E,S\n"], columns="cpuCost,name,end,start\n")
+    (bucket / "notes.json").write_text("{}")
+    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    got = {r["name"]: (r["value"], r["refresh_period"])
+           for r in run_allocation_file_refresh(spark, str(bucket), ckpt, out).collect()}
+    assert got == {"a": (5.0, P2), "b": (2.0, P1)}
+    put(P0, 3, ["S,E,c,run,pod,0.5,7,0.5,0,0,0,0\n"])
+    got = {r["name"]: (r["value"], r["refresh_period"])
+           for r in run_allocation_file_refresh(spark, str(bucket), ckpt, out).collect()}
+    assert got == {"a": (5.0, P2), "b": (2.0, P1)}
