@@ -132,8 +132,9 @@ def sync_bucket(objects: DataFrame, reports_source: DataFrame, ledger_location:
     """Discover a bucket's newest three periods, load those pending, then record them.
 
     Returns ``(period_id, rank, loaded, first_seen)`` for the newest three
-    valid ids.  ``reports_source`` supplies report rows by period (a loaded
-    report table or the bucket's CSV reports read with ``read_reports``).
+    valid ids.  ``reports_source`` supplies report rows with ``period_id``
+    and ``delivered_at``: a table of delivered rows, or a function of the
+    wanted period ids (see ``bucket_reports``) so only those reports are read.
     """
     spark = objects.sparkSession
     periods = valid_report_periods(objects.where(F.col("bucket") == bucket)).select("bucket", "period_id")
@@ -146,9 +147,9 @@ def sync_bucket(objects: DataFrame, reports_source: DataFrame, ledger_location:
     present = set(partition_values(spark, table, "period_id"))
     wanted = {p for p, _, loaded in rows if loaded and p not in present}
     if wanted:
-        keys = [k for k in deliveries.first_deliveries(
-            reports_source.where(F.col("period_id").isin(sorted(wanted))))]
-        load_periods(reports_source, keys, table)
+        source = reports_source(sorted(wanted)) if callable(reports_source) else reports_source
+        source = source.where(F.col("period_id").isin(sorted(wanted)))
+        load_periods(source, deliveries.first_deliveries(source), table)
     seen = spark.createDataFrame([(bucket, p) for p, _, _ in rows], "bucket string, period_id string")
     merged = merge_seen(ledger, seen, as_of_column(as_of))
     write_ledger(merged, ledger_location)
@@ -202,3 +203,36 @@ def load_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     from spendgauge.sources.reports import list_report_files, read_reports
     return read_reports(spark, list_report_files(spark, folder), base_path=folder)
+
+
+def bucket_reports(spark: SparkSession, bucket_path: str, period_ids: list[str] | None = None) -> DataFrame:
+    """The CSV reports of a bucket folder as rows with ``period_id`` and ``delivered_at``.
+
+    Report keys end exactly in ``.csv``; the period id is the key's base
+    name and the delivery time the file's modification time.  With
+    ``period_ids`` only those reports are read.
+    """
+    from spendgauge.sources.bucket import discovered_reports, list_objects
+    from spendgauge.sources.reports import read_reports
+
+    found = discovered_reports(list_objects(spark, bucket_path))
+    if period_ids is not None:
+        found = found.where(F.col("period_id").isin(period_ids))
+    root = bucket_path.rstrip("/")
+    paths = sorted(f"{root}/{r['key']}" for r in found.select("key").collect())
+    if not paths:
+        return spark.createDataFrame([], "period_id string, delivered_at timestamp")
+    rows = read_reports(spark, paths)
+    return (rows.withColumn("period_id", F.regexp_extract("source_path", r"([^/]*)\.csv$", 1))
+            .withColumn("delivered_at", F.col("modified_at"))
+            .drop("source_path", "modified_at"))
+
+
+def sync_bucket_folder(spark: SparkSession, bucket_path: str, ledger_location: str, bucket: str, table: str,
+                       as_of: str | datetime | None = None) -> DataFrame:
+    """Startup sync straight from a bucket folder: list it, read only the reports to load, record them."""
+    from spendgauge.sources.bucket import list_objects
+
+    objects = list_objects(spark, bucket_path, bucket)
+    return sync_bucket(objects, lambda wanted: bucket_reports(spark, bucket_path, wanted),
+                       ledger_location, bucket, table, as_of)

@@ -67,3 +67,28 @@ def test_ledger_merge_keeps_entries_and_times(spark, tmp_path):
     write_ledger(merged, location)
     again = merge_seen(read_ledger(spark, location), seen, as_of)
     assert _rows(again) == _rows(merged)
+
+
+def test_sync_from_a_bucket_folder_reads_only_reports_to_load(spark, tmp_path):
+    bucket = tmp_path / "bucket"
+    (bucket / "archive").mkdir(parents=True)
+    header = "start,end,name,cpuCost\n"
+    ids = ["20260901000000-20260902000000", "20260902000000-20260903000000",
+           "20260903000000-20260904000000", "20260904000000-20260905000000"]
+    for i, period_id in enumerate(ids):
+        (bucket / f"{period_id}.csv").write_text(header + f"S,E,w{i},{i}\n")
+    (bucket / "archive" / "20260801000000-20260802000000.csv").write_text(header + "S,E,old,1\n")
+    (bucket / "a-b-c.csv").write_text(header)
+    (bucket / "20260905000000-20260906000000.csv.gz").write_bytes(b"")
+    ledger = str(tmp_path / "ledger")
+    # The ledger already holds the second newest period.
+    write_ledger(spark.createDataFrame([("bkt", ids[2], dt.datetime(2026, 9, 4, tzinfo=dt.timezone.utc))],
+                                       "bucket string, period_id string, first_seen timestamp"), ledger)
+    table = str(tmp_path / "reports")
+    result = {r["period_id"]: (r["rank"], r["loaded"])
+              for r in ingest.sync_bucket_folder(spark, str(bucket), ledger, "bkt", table,
+                                                 "2026-11-20T00:00:00Z").collect()}
+    assert result == {ids[3]: (1, True), ids[2]: (2, False), ids[1]: (3, True)}
+    assert sorted(partition_values(spark, table, "period_id")) == [ids[1], ids[3]]
+    names = sorted(r["name"] for r in spark.read.parquet(table).collect())
+    assert names == ["w1", "w3"]
