@@ -114,3 +114,29 @@ def test_csv_report_bucket_stream(spark, tmp_path):
     got = {r["name"]: (r["value"], r["refresh_period"])
            for r in run_allocation_file_refresh(spark, str(bucket), ckpt, out).collect()}
     assert got == {"a": (5.0, P2), "b": (2.0, P1)}
+
+
+def test_pack_refresh_keeps_series_across_deliveries(spark, tmp_path):
+    from spendgauge.plans.packs import read_pack_folder
+    from spendgauge.streaming.pack_refresh import run_pack_refresh
+
+    pack_dir = tmp_path / "pack"
+    pack_dir.mkdir()
+    (pack_dir / "10_cpu.sql").write_text(
+        "SELECT name AS workload, SUM(try_cast(cpuCost AS DOUBLE)) AS metric_cpu "
+        "FROM `report-current.csv` GROUP BY name")
+    pack = read_pack_folder(spark, str(pack_dir))
+    landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    schema = _delivery(spark, P1, 1, {"a": 1}).schema
+
+    def run():
+        rows = run_pack_refresh(spark, landing, schema, ckpt, out, pack).collect()
+        return {r["labels"][0]["value"]: r["value"] for r in rows}
+
+    _arrive(_delivery(spark, P1, 1, {"a": 1, "b": 2}), landing, 1)
+    assert run() == {"a": 1.0, "b": 2.0}
+    _arrive(_delivery(spark, P2, 2, {"a": 5}), landing, 2)
+    assert run() == {"a": 5.0, "b": 2.0}
+    text = "".join(p.read_text() for p in sorted((tmp_path / "out" / "metrics.prom").glob("part-*")))
+    assert text.splitlines() == ["# TYPE cost_report_cpu gauge", 'cost_report_cpu{workload="a"} 5.0',
+                                 'cost_report_cpu{workload="b"} 2.0']
