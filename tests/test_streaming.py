@@ -140,3 +140,16 @@ def test_pack_refresh_keeps_series_across_deliveries(spark, tmp_path):
     text = "".join(p.read_text() for p in sorted((tmp_path / "out" / "metrics.prom").glob("part-*")))
     assert text.splitlines() == ["# TYPE cost_report_cpu gauge", 'cost_report_cpu{workload="a"} 5.0',
                                  'cost_report_cpu{workload="b"} 2.0']
+
+
+def test_line_item_csv_bucket_stream(spark, tmp_path):
+    from spendgauge.streaming.files import run_line_item_file_refresh
+    from tests.test_golden import LINE_ITEM_CSV
+
+    bucket = tmp_path / "bucket"
+    bucket.mkdir()
+    (bucket / f"{P1}.csv").write_text(LINE_ITEM_CSV)
+    rows = run_line_item_file_refresh(spark, str(bucket), str(tmp_path / "ckpt"), str(tmp_path / "out")).collect()
+    got = {(r["metric"], dict((l["name"], l["value"]) for l in r["labels"])["product"]): r["value"] for r in rows}
+    assert got == {("cost_report_amount", "Compute"): 3.0, ("cost_report_cost", "Compute"): 0.75,
+                   ("cost_report_amount", 'Storage, "cold"'): 100.0, ("cost_report_cost", 'Storage, "cold"'): 1.5e-7}
