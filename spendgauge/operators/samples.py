@@ -48,7 +48,8 @@ def check_names(labels: list[str], metrics: list[str], prefix: str = DEFAULT_PRE
         raise ValueError(f"invalid metric or label names: {bad}")
 
 
-def _numeric(df: DataFrame, column: str) -> Column:
+def numeric_value(df: DataFrame, column: str) -> Column:
+    """A metric column as a double: numbers cast, text read as a number or NULL."""
     dtype = df.schema[column].dataType
     c = F.col(f"`{column}`")
     if isinstance(dtype, NumericType):
@@ -62,18 +63,22 @@ def _label_text(column: str) -> Column:
     return F.col(f"`{column}`").cast("string")
 
 
-def classify_rows(result: DataFrame) -> DataFrame:
-    """``result`` with ``_reason``: NULL when publishable, else why not.
+def reject_reason(result: DataFrame) -> Column:
+    """NULL when a result row can become samples, else why not.
 
     ``null_label`` when a label is NULL, else ``null_metric`` when a metric
     is NULL or not a number.  Empty text is a value, and NaN is a number.
     """
     labels, metrics = split_columns(result.columns)
     label_null = reduce(lambda a, b: a | b, [_label_text(c).isNull() for c in labels], F.lit(False))
-    metric_null = reduce(lambda a, b: a | b, [_numeric(result, c).isNull() for c in metrics], F.lit(False))
-    reason = (F.when(label_null, F.lit("null_label"))
-              .when(metric_null, F.lit("null_metric")))
-    return result.withColumn("_reason", reason)
+    metric_null = reduce(lambda a, b: a | b, [numeric_value(result, c).isNull() for c in metrics], F.lit(False))
+    return (F.when(label_null, F.lit("null_label"))
+            .when(metric_null, F.lit("null_metric")))
+
+
+def classify_rows(result: DataFrame) -> DataFrame:
+    """``result`` with ``_reason`` (see ``reject_reason``)."""
+    return result.withColumn("_reason", reject_reason(result))
 
 
 def to_samples(result: DataFrame, prefix: str = DEFAULT_PREFIX,
@@ -102,7 +107,7 @@ def to_samples(result: DataFrame, prefix: str = DEFAULT_PREFIX,
         return empty, rejects
     label_col = sorted_labels({c: _label_text(c) for c in labels})
     pairs = F.array(*[
-        F.struct(F.lit(metric_name(c, prefix)).alias("metric"), _numeric(result, c).alias("value"))
+        F.struct(F.lit(metric_name(c, prefix)).alias("metric"), numeric_value(result, c).alias("value"))
         for c in metrics
     ])
     samples = (classified.where(F.col("_reason").isNull())

@@ -21,8 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgauge.operators.samples import (DEFAULT_PREFIX, SAMPLE_SCHEMA, last_write, metric_name,
-                                          split_columns, to_samples)
+from spendgauge.functions.labels import LABEL_TYPE, sorted_labels
+from spendgauge.operators.samples import (DEFAULT_PREFIX, check_names, last_write, metric_name, numeric_value,
+                                          reject_reason, split_columns)
 from spendgauge.plans.periods import register_recency_views
 from spendgauge.session import work_dir
 from spendgauge.sources.tables import ALLOCATION_ROWS, CUR_LINE_ITEMS, QUERY_FILES, read_table
@@ -30,7 +31,6 @@ from spendgauge.sources.tables import ALLOCATION_ROWS, CUR_LINE_ITEMS, QUERY_FIL
 # The report table each stored pack runs over.
 PACK_TABLES = {"allocation": ALLOCATION_ROWS, "cur": CUR_LINE_ITEMS}
 CONFLICT_SCHEMA = "file_name string, metric string, label_set string, status string"
-REJECT_SCHEMA = "file_name string, reason string, row string"
 
 
 @dataclass
@@ -38,12 +38,7 @@ class PackResult:
     samples: DataFrame
     rejects: DataFrame
     conflicts: DataFrame
-    cached: list | None = None
-
-    def release(self) -> None:
-        """Drop the per-file results kept in memory for the run."""
-        for df in self.cached or []:
-            df.unpersist()
+    outputs: DataFrame | None = None
 
 
 def read_pack_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,65 +100,85 @@ def analyse(spark: SparkSession, queries: list[tuple[str, str]], prefix: str = D
     return plans, spark.createDataFrame(conflicts, CONFLICT_SCHEMA)
 
 
-def run_queries(spark: SparkSession, queries: list[tuple[str, str]], prefix: str = DEFAULT_PREFIX,
-                keep_results: bool = False) -> PackResult:
+OUTPUT_TYPE = (f"struct<kind:string,metric:string,labels:{LABEL_TYPE},value:double,"
+               f"reason:string,row:string>")
+
+
+def file_outputs(result: DataFrame, seq: int, file_name: str, published: list[str],
+                 prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """One pass over a file's result: its samples and its rejected rows together.
+
+    Every result row becomes either one ``sample`` per published metric or a
+    single ``reject`` carrying the reason and the row as JSON, so the query
+    runs once for both.
+    """
+    labels, metrics = split_columns(result.columns)
+    check_names(labels, metrics, prefix)
+    reason = reject_reason(result)
+    label_col = sorted_labels({c: F.col(f"`{c}`").cast("string") for c in labels})
+    no_text = F.lit(None).cast("string")
+    samples = [F.struct(F.lit("sample").alias("kind"), F.lit(metric_name(c, prefix)).alias("metric"),
+                        label_col.alias("labels"), numeric_value(result, c).alias("value"),
+                        no_text.alias("reason"), no_text.alias("row"))
+               for c in published]
+    sample_array = F.array(*samples) if samples else F.array().cast(f"array<{OUTPUT_TYPE}>")
+    reject = F.struct(F.lit("reject").alias("kind"), no_text.alias("metric"),
+                      F.lit(None).cast(LABEL_TYPE).alias("labels"), F.lit(None).cast("double").alias("value"),
+                      reason.alias("reason"),
+                      F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row"))
+    outputs = F.when(reason.isNull(), sample_array).otherwise(F.array(reject))
+    return result.select(F.lit(seq).alias("_seq"), F.lit(file_name).alias("file_name"), F.inline(outputs))
+
+
+def run_queries(spark: SparkSession, queries: list[tuple[str, str]], prefix: str = DEFAULT_PREFIX) -> PackResult:
     """Run pack queries over the registered aliases and merge their samples.
 
-    With ``keep_results`` each file's result is kept in memory while both
-    samples and rejects are written, so every query runs once; call
-    ``PackResult.release`` afterwards.
+    ``PackResult.outputs`` holds every file's samples and rejects from a
+    single pass over each query; samples and rejects are views of it.
     """
     plans, conflicts = analyse(spark, queries, prefix)
-    samples, rejects, cached = [], [], []
-    for seq, file_name, result, published in plans:
-        labels, metrics = split_columns(result.columns)
-        if not metrics:
-            continue
-        if keep_results:
-            result = result.persist()
-            cached.append(result)
-        file_samples, file_rejects = to_samples(result.withColumn("_seq", F.lit(seq)), prefix, extra=["_seq"])
-        keep = [metric_name(c, prefix) for c in published]
-        samples.append(file_samples.where(F.col("metric").isin(keep)))
-        rejects.append(file_rejects.select(
-            F.lit(file_name).alias("file_name"), "reason",
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row")))
-    if samples:
-        merged = samples[0]
-        for df in samples[1:]:
-            merged = merged.unionByName(df)
-        series = last_write(merged, order=["_seq"]).select("metric", "labels", "value")
-        all_rejects = rejects[0]
-        for df in rejects[1:]:
-            all_rejects = all_rejects.unionByName(df)
-    else:
-        series = spark.createDataFrame([], SAMPLE_SCHEMA)
-        all_rejects = spark.createDataFrame([], REJECT_SCHEMA)
-    return PackResult(series, all_rejects, conflicts, cached)
+    outputs = [file_outputs(result, seq, file_name, published, prefix)
+               for seq, file_name, result, published in plans if split_columns(result.columns)[1]]
+    if not outputs:
+        empty = spark.createDataFrame([], f"_seq int, file_name string, kind string, metric string, "
+                                          f"labels {LABEL_TYPE}, value double, reason string, row string")
+        outputs = [empty]
+    merged = outputs[0]
+    for df in outputs[1:]:
+        merged = merged.unionByName(df)
+    return result_of(merged, conflicts)
+
+
+def result_of(outputs: DataFrame, conflicts: DataFrame) -> PackResult:
+    """Series (last write per series) and rejects of the pack's combined outputs."""
+    samples = outputs.where(F.col("kind") == "sample")
+    series = last_write(samples, order=["_seq"]).select("metric", "labels", "value")
+    rejects = outputs.where(F.col("kind") == "reject").select("file_name", "reason", "row")
+    return PackResult(series, rejects, conflicts, outputs)
 
 
 def run_pack(pack: DataFrame, report_table: DataFrame, prefix: str = DEFAULT_PREFIX,
              output_dir: str | None = None) -> PackResult:
     """Run a pack over a report table's recency aliases.
 
-    With ``output_dir`` the series, rejects and conflicts are written there
-    as tables and the result reads them back.
+    With ``output_dir`` the combined outputs are written once (each query
+    runs once), and the series, rejects and conflicts are written there as
+    tables and read back.
     """
     spark = report_table.sparkSession
     queries = pack_queries(pack)
     register_recency_views(report_table, only=referenced_aliases(queries))
-    result = run_queries(spark, queries, prefix, keep_results=output_dir is not None)
+    result = run_queries(spark, queries, prefix)
     if output_dir is None:
         return result
     out = output_dir.rstrip("/")
-    try:
-        result.samples.write.mode("overwrite").parquet(f"{out}/series")
-        result.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-        result.conflicts.write.mode("overwrite").parquet(f"{out}/conflicts")
-    finally:
-        result.release()
+    result.outputs.write.mode("overwrite").parquet(f"{out}/outputs")
+    written = result_of(spark.read.parquet(f"{out}/outputs"), result.conflicts)
+    written.samples.write.mode("overwrite").parquet(f"{out}/series")
+    written.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    result.conflicts.write.mode("overwrite").parquet(f"{out}/conflicts")
     return PackResult(spark.read.parquet(f"{out}/series"), spark.read.parquet(f"{out}/rejects"),
-                      spark.read.parquet(f"{out}/conflicts"))
+                      spark.read.parquet(f"{out}/conflicts"), spark.read.parquet(f"{out}/outputs"))
 
 
 def run_pack_folder(spark: SparkSession, folder: str, report_table: DataFrame,

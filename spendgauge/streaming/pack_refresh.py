@@ -17,7 +17,7 @@ from spendgauge.functions.labels import labels_text
 from spendgauge.operators.exports import exposition_lines, write_exposition
 from spendgauge.operators.samples import DEFAULT_PREFIX
 from spendgauge.operators.series_state import read_state
-from spendgauge.plans.packs import pack_queries, referenced_aliases, run_queries
+from spendgauge.plans.packs import pack_queries, referenced_aliases, result_of, run_queries
 from spendgauge.plans.periods import register_recency_views
 from spendgauge.streaming.refresh import RefreshPaths, apply_refreshed, load_batch, record_batch
 
@@ -30,14 +30,16 @@ def pack_batch(batch: DataFrame, batch_id: int, paths: RefreshPaths, queries: li
     if kept:
         loaded = spark.read.schema(stored).parquet(paths.reports).drop("batch_id")
         register_recency_views(loaded, only=referenced_aliases(queries))
-        result = run_queries(spark, queries, prefix, keep_results=True)
-        try:
-            series = (result.samples.withColumn("series_key", labels_text("metric", "labels"))
-                      .withColumn("refresh_period", F.lit(max(currents))))
-            apply_refreshed(series, batch_id, paths, ["series_key"])
-            result.conflicts.write.mode("overwrite").parquet(f"{paths.snapshots}-conflicts/batch_id={batch_id}")
-        finally:
-            result.release()
+        result = run_queries(spark, queries, prefix)
+        # Each pack query runs once: its samples and rejects are written
+        # together, and the series are taken from that table.
+        outputs_path = f"{paths.snapshots}-outputs/batch_id={batch_id}"
+        result.outputs.write.mode("overwrite").parquet(outputs_path)
+        written = result_of(spark.read.parquet(outputs_path), result.conflicts)
+        series = (written.samples.withColumn("series_key", labels_text("metric", "labels"))
+                  .withColumn("refresh_period", F.lit(max(currents))))
+        apply_refreshed(series, batch_id, paths, ["series_key"])
+        result.conflicts.write.mode("overwrite").parquet(f"{paths.snapshots}-conflicts/batch_id={batch_id}")
         state = read_state(spark, paths.state).select("metric", "labels", "value")
         write_exposition(exposition_lines(state), exposition_path)
     record_batch(spark, batch_id, paths, kept, currents)
