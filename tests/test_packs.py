@@ -81,3 +81,20 @@ def test_pack_folder_skips_subfolders(spark, tmp_path):
     assert [name for name, _ in packs.pack_queries(pack)] == ["a.sql.bak", "b.sql"]
     result = packs.run_queries(spark, packs.pack_queries(pack))
     assert [r["value"] for r in result.samples.collect()] == [2.0]
+
+
+def test_conflicts_follow_first_label_sets(spark, sf001):
+    files = read_table(spark, sf001, QUERY_FILES).where(F.col("pack") == "allocation")
+    queries = packs.pack_queries(files)
+    register_recency_views(read_table(spark, sf001, "allocation_rows"))
+    first, expected = {}, set()
+    for file_name, text in queries:
+        columns = spark.sql(text).columns
+        labels = ",".join(sorted(c for c in columns if not c.startswith("metric_")))
+        for c in columns:
+            if c.startswith("metric_"):
+                metric = "cost_report_" + c[len("metric_"):]
+                status = "published" if first.setdefault(metric, labels) == labels else "conflict"
+                expected.add((file_name, metric, labels, status))
+    got = {tuple(r) for r in packs.metric_family_conflicts(spark, sf001).collect()}
+    assert got == expected
