@@ -18,10 +18,12 @@ from spendgauge.operators import deliveries
 from spendgauge.operators.periods import latest_periods
 from spendgauge.plans.periods import as_of_column
 from spendgauge.session import work_dir
-from spendgauge.sources.bucket import valid_report_periods
+from spendgauge.sources.bucket import discovered_reports, list_objects, valid_report_periods
 from spendgauge.sources.ledger import merge_seen, read_ledger, write_ledger
-from spendgauge.sources.tables import (ALLOCATION_ROWS, BUCKET_OBJECTS, INGEST_LEDGER, partition_values,
-                                       read_table, table_path, write_partitioned)
+from spendgauge.sources.reports import list_report_files, read_reports
+from spendgauge.sources.tables import (ALLOCATION_ROWS, BUCKET_OBJECTS, INGEST_LEDGER, latest_version,
+                                       partition_values, read_table, table_path, write_new_version,
+                                       write_partitioned)
 
 
 def _recorded_ids(ledger: DataFrame, bucket: str) -> set[str]:
@@ -85,7 +87,6 @@ def report_ingest(spark: SparkSession, tables_dir: str, bucket: str,
 
 def write_ledger_seed(spark: SparkSession, source: str, location: str) -> None:
     """Start a ledger location from an existing ledger table when it has no version yet."""
-    from spendgauge.sources.tables import latest_version, write_new_version
     if latest_version(spark, location) is None:
         write_new_version(spark.read.parquet(source).coalesce(1), location)
 
@@ -201,7 +202,6 @@ def load_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``period_id=<id>``) become columns, and ``ragged`` flags rows whose field
     count does not match their header.
     """
-    from spendgauge.sources.reports import list_report_files, read_reports
     return read_reports(spark, list_report_files(spark, folder), base_path=folder)
 
 
@@ -212,9 +212,6 @@ def bucket_reports(spark: SparkSession, bucket_path: str, period_ids: list[str]
     name and the delivery time the file's modification time.  With
     ``period_ids`` only those reports are read.
     """
-    from spendgauge.sources.bucket import discovered_reports, list_objects
-    from spendgauge.sources.reports import read_reports
-
     found = discovered_reports(list_objects(spark, bucket_path))
     if period_ids is not None:
         found = found.where(F.col("period_id").isin(period_ids))
@@ -231,8 +228,6 @@ def bucket_reports(spark: SparkSession, bucket_path: str, period_ids: list[str]
 def sync_bucket_folder(spark: SparkSession, bucket_path: str, ledger_location: str, bucket: str, table: str,
                        as_of: str | datetime | None = None) -> DataFrame:
     """Startup sync straight from a bucket folder: list it, read only the reports to load, record them."""
-    from spendgauge.sources.bucket import list_objects
-
     objects = list_objects(spark, bucket_path, bucket)
     return sync_bucket(objects, lambda wanted: bucket_reports(spark, bucket_path, wanted),
                        ledger_location, bucket, table, as_of)

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendgauge.functions.periods import parse_period_id, parse_rfc3339
+from spendgauge.functions.periods import parse_compact_utc, parse_period_id, parse_rfc3339
 from spendgauge.operators import deliveries
 from spendgauge.operators.periods import latest_periods as latest_of
 from spendgauge.operators.periods import pending, recency_ranks
@@ -210,7 +210,6 @@ def period_continuity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = read_table(spark, tables_dir, CUR_LINE_ITEMS).select("period_id").distinct() \
         .where(F.col("period_id").isNotNull())
     p = parse_period_id("period_id")
-    from spendgauge.functions.periods import parse_compact_utc
     parsed = ids.select("period_id",
                         parse_compact_utc(F.split("period_id", "-", -1).getItem(0)).alias("s"),
                         p["period_end"].alias("e"))
