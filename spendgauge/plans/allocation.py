@@ -81,9 +81,10 @@ def allocation_rollup_history(spark: SparkSession, tables_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """The allocation rollup for every loaded period, written partitioned by report period."""
     out = output_dir or work_dir(spark, "allocation_rollup_history")
-    write_partitioned(allocation_rollup_history_of(_rows(spark, tables_dir)), out, "report_period",
-                      files_per_partition=ROLLUP_FILES_PER_PERIOD)
-    written = spark.read.parquet(out)
+    history = allocation_rollup_history_of(_rows(spark, tables_dir))
+    write_partitioned(history, out, "report_period", files_per_partition=ROLLUP_FILES_PER_PERIOD)
+    # Read back with the written schema, so period ids stay text whatever they look like.
+    written = spark.read.schema(history.schema).parquet(out)
     return written.select("report_period", *alloc.ROLLUP_COLUMNS)
 
 

@@ -103,9 +103,10 @@ def line_item_rollup_history(spark: SparkSession, tables_dir: str,
                              output_dir: str | None = None) -> DataFrame:
     """The line-item rollup of every loaded period, written partitioned by report period."""
     out = output_dir or work_dir(spark, "line_item_rollup_history")
-    write_partitioned(line_item_rollup_history_of(_rows(spark, tables_dir)), out, "report_period",
-                      files_per_partition=ROLLUP_FILES_PER_PERIOD)
-    return spark.read.parquet(out).select("report_period", *li.ROLLUP_COLUMNS)
+    history = line_item_rollup_history_of(_rows(spark, tables_dir))
+    write_partitioned(history, out, "report_period", files_per_partition=ROLLUP_FILES_PER_PERIOD)
+    # Read back with the written schema, so period ids stay text whatever they look like.
+    return spark.read.schema(history.schema).parquet(out).select("report_period", *li.ROLLUP_COLUMNS)
 
 
 LINE_ITEM_ROLLUP_HISTORY_SQL = f"""

@@ -83,3 +83,17 @@ def test_many_deliveries_use_a_semi_join(spark, sf0001):
     many = keys * 3  # beyond the pushed-down filter size, same deliveries repeated
     assert len(many) > deliveries.MAX_FILTER_KEYS
     assert deliveries.rows_of(raw, many).count() == deliveries.rows_of(raw, keys).count()
+
+
+def test_history_keeps_numeric_looking_period_ids_as_text(spark, tmp_path):
+    # Made-up report rows whose period id looks like a number.
+    rows = [("0042", None, "S", "E", "w", "c", "n", "run", "pod", "0.5", "1", "0.5", "2", "0", "0", None)]
+    schema = ("period_id string, delivered_at timestamp, start string, end string, name string, cluster string, "
+              "namespace string, operation string, type string, cpuEfficiency string, cpuCost string, "
+              "ramEfficiency string, ramCost string, networkCost string, loadBalancerCost string, pvCost string")
+    warehouse = tmp_path / "warehouse"
+    spark.createDataFrame(rows, schema).withColumn("delivered_at", F.current_timestamp()) \
+        .write.parquet(str(warehouse / "allocation_rows.parquet"))
+    history = alloc_jobs.allocation_rollup_history(spark, str(warehouse), output_dir=str(tmp_path / "out"))
+    assert dict(history.dtypes)["report_period"] == "string"
+    assert {r["report_period"] for r in history.collect()} == {"0042"}
