@@ -45,15 +45,15 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - width + done], values[width - done:]) if done < width else values
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of a text's anchors and the hash of the LEAD bytes at each.
+def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of a text's anchors, the hash of the LEAD bytes at each, and the smallest hash of every string.
 
     A position is an anchor if its hash is the smallest in some string of
     LENGTH bytes, so any two equal strings hold an anchor at the same place.
     """
     count = len(data) - LEAD + 1
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     padded = data + bytes(8)
     words = np.empty(len(data), np.uint64)
     for shift in range(8):
@@ -64,7 +64,7 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     around = np.zeros(len(least) + 2 * REACH, np.uint64)
     around[REACH:REACH + len(least)] = least
     at = np.flatnonzero(_slide(around, REACH + 1, np.maximum) == hashes)
-    return at, hashes[at]
+    return at, hashes[at], least
 
 
 def multikey_order(keys: np.ndarray) -> np.ndarray:
@@ -133,26 +133,55 @@ def repeated_around(context: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, n
     return nearest, farthest
 
 
-def _documents(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes], slice]]:
+def _documents(ids: pd.Series, texts: pd.Series) -> Iterator[tuple[np.ndarray, list[bytes], slice]]:
     """Ids and texts of a batch, a bounded number of bytes at a time."""
-    data = [t if isinstance(t, bytes) else b"" for t in batch["text"]]
+    data = [t if isinstance(t, bytes) else t.encode("utf-8", "replace") if isinstance(t, str) else b"" for t in texts]
     for first, end in runs([len(d) for d in data], CHUNK_BYTES):
-        yield batch["id"].to_numpy()[first:end], data[first:end], slice(first, end)
+        yield ids.to_numpy()[first:end], data[first:end], slice(first, end)
 
 
 def _anchor_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Distinct anchors of each document."""
     for batch in batches:
-        for ids, data, _ in _documents(batch):
+        for ids, data, _ in _documents(batch["id"], batch["text"]):
             found = [np.unique(anchors(d)[1]) for d in data]
             yield pd.DataFrame({"anchor": np.concatenate(found).view(np.int64), "id": np.repeat(ids, [len(f) for f in found])})
 
 
-def _surroundings(data: bytes, at: np.ndarray) -> np.ndarray:
-    """REACH bytes before and LENGTH bytes from each position, OUTSIDE where the text has none."""
+def _surroundings(data: bytes, at: np.ndarray, hashes: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """What each anchor stands for: REACH bytes before and LENGTH bytes from it.
+
+    Bytes are OUTSIDE where the text has none or where every string with them
+    has a smaller hash, and so another anchor.
+    """
+    if not len(at):
+        return np.zeros((0, REACH + LENGTH), np.uint8)
+    view = np.lib.stride_tricks.sliding_window_view
     padded = np.full(REACH + len(data) + LENGTH, OUTSIDE, np.uint8)
     padded[REACH:REACH + len(data)] = np.frombuffer(data, np.uint8)
-    return np.lib.stride_tricks.sliding_window_view(padded, REACH + LENGTH)[at]
+    around = np.zeros(len(least) + 2 * REACH + 1, np.uint64)
+    around[REACH:REACH + len(least)] = least
+    own = view(around, REACH + 1)[at] == hashes[:, None]
+    first, last = own.argmax(1), REACH - own[:, ::-1].argmax(1)
+    column = np.arange(REACH + LENGTH)
+    inside = (column >= first[:, None]) & (column < last[:, None] + LENGTH)
+    return np.where(inside, view(padded, REACH + LENGTH)[at], np.uint8(OUTSIDE))
+
+
+def _shared_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of rows sorted by anchor, those whose neighbour has the same anchor in another document."""
+    anchor, owner, waiting = None, None, False
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys, ids = batch["anchor"].to_numpy(), batch["id"].to_numpy()
+        same = (keys[1:] == keys[:-1]) & (ids[1:] != ids[:-1])
+        joined = anchor is not None and keys[0] == anchor and ids[0] != owner
+        if waiting and joined:
+            yield pd.DataFrame({"anchor": [anchor], "id": [owner]})
+        shared = np.append(joined, same) | np.append(same, False)
+        yield batch[shared]
+        anchor, owner, waiting = keys[-1], ids[-1], not shared[-1]
 
 
 def _leading(context: np.ndarray) -> np.ndarray:
@@ -176,7 +205,7 @@ def _merged(ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pd.DataFrame
     return pd.DataFrame({"id": ids[starts], "begin": begin[starts], "end": (reached - shift)[last]})
 
 
-def _suffixes(splitters: np.ndarray):
+def _suffixes(splitters: np.ndarray, id_col: str, text_col: str):
     """Surroundings of the anchors that several documents share, with the bucket of each suffix.
 
     Where documents that are read together have equal surroundings, the first
@@ -185,12 +214,14 @@ def _suffixes(splitters: np.ndarray):
     """
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, data, rows in _documents(batch):
+            batch = batch[batch["_anchors"].notna()]
+            for ids, data, rows in _documents(batch[id_col].astype("int64"), batch[text_col]):
                 places, contexts = [], []
-                for text, shared in zip(data, batch["anchors"].iloc[rows], strict=True):
-                    at, hashes = anchors(text)
-                    places.append(at[np.isin(hashes, np.asarray(shared, np.int64).view(np.uint64))])
-                    contexts.append(_surroundings(text, places[-1]))
+                for text, shared in zip(data, batch["_anchors"].iloc[rows], strict=True):
+                    at, hashes, least = anchors(text)
+                    wanted = np.isin(hashes, np.asarray(shared, np.int64).view(np.uint64))
+                    places.append(at[wanted])
+                    contexts.append(_surroundings(text, at[wanted], hashes[wanted], least))
                 doc = np.repeat(ids, [len(p) for p in places])
                 place, context = np.concatenate(places), np.concatenate(contexts)
                 if not len(doc):
@@ -235,9 +266,10 @@ def sample_splitters(texts: DataFrame, buckets: int) -> np.ndarray:
 
     def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, data, _ in _documents(batch):
+            for _, data, _ in _documents(batch["id"], batch["text"]):
                 for text in data:
-                    leading = _leading(_surroundings(text, anchors(text)[0][:1000:10]))
+                    at, hashes, least = anchors(text)
+                    leading = _leading(_surroundings(text, at[::20], hashes[::20], least))
                     yield pd.DataFrame({"leading": leading.view(np.int64)})
 
     sample = texts.where(F.pmod(F.xxhash64("id", F.lit("split")), F.lit(1_000_000)) < share)
@@ -270,22 +302,23 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     remaining bytes) to every row and replaces columns of these names.
     """
     spark = docs.sparkSession
-    rest = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
+    rest = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_anchors", "_spans")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     splitters = sample_splitters(texts, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    met = texts.mapInPandas(_anchor_hashes, "anchor long, id long").repartition("anchor")
-    shared = met.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    anchored = met.join(shared, "anchor", "left_semi").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    suffixes = texts.join(anchored, "id").mapInPandas(
-        _suffixes(splitters), "id long, begin long, end long, bucket int, leading long, context binary")
+    shared = (texts.mapInPandas(_anchor_hashes, "anchor long, id long").repartition("anchor")
+              .sortWithinPartitions("anchor", "id").mapInPandas(_shared_anchors, "anchor long, id long"))
+    anchored = shared.groupBy(F.col("id").alias("_id")).agg(F.collect_list("anchor").alias("_anchors"))
+    # Both joins take the documents in the same form, so that Spark moves their texts once.
+    suffixes = rest.join(anchored, rest[id_col] == anchored["_id"], "left").drop("_id").mapInPandas(
+        _suffixes(splitters, id_col, text_col), "id long, begin long, end long, bucket int, leading long, context binary")
     spans = (suffixes.repartition("bucket").sortWithinPartitions("leading")
              .mapInPandas(_repeated_spans, "id long, begin long, end long")
-             .groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("_spans")))
+             .groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("begin", "end")).alias("_spans")))
     cut = F.pandas_udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
-    return (rest.withColumn("_id", F.col(id_col).cast("long")).join(spans.withColumnRenamed("id", "_id"), "_id", "left")
+    return (rest.join(spans, rest[id_col] == spans["_id"], "left")
             .withColumn("_cut", cut(F.col(text_col).cast("binary"), F.col("_spans")))
-            .select(*[F.col(f"`{c}`") for c in rest.columns], "_cut.*"))
+            .select(*[rest[f"`{c}`"] for c in rest.columns], "_cut.*"))
 
 
 def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
