@@ -23,11 +23,14 @@ def number(c: Column | str) -> Column:
     Outer spaces are removed first.  Spark's decimal cast accepts plain and
     E notation, rounds half up to the scale and rejects NaN and infinities,
     which is exactly the rule wanted; ``try_cast`` makes junk NULL under ANSI
-    mode instead of failing the job.  The expression stays inside generated
+    mode instead of failing the job.  The cast would also take tabs, line ends
+    and digits of other scripts, so text with any other character than those of
+    a decimal is ruled out first.  The expression stays inside generated
     code, with no Python in the hot path.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(col).try_cast(NUMBER_TYPE)
+    text = F.trim(col)
+    return F.when(~text.rlike(r"[^0-9eE.+\-]"), text).try_cast(NUMBER_TYPE)
 
 
 def positive(c: Column) -> Column:

@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 # At most this many (period, delivery) pairs become a pushed-down OR filter;
 # more become a hash semi-join, which costs one lookup per row.
 MAX_FILTER_KEYS = 16
-# At most this many pairs are broadcast; a pair is ~60 bytes, so the bound
-# keeps the broadcast relation well under a few megabytes.
-MAX_BROADCAST_KEYS = 50_000
 
 
 @dataclass(frozen=True)
@@ -85,8 +82,6 @@ def rows_of(raw: DataFrame, keys: list[Delivery]) -> DataFrame:
         [(k.period_id, k.delivered_micros) for k in keys],
         "period_id string, micros long",
     ).select("period_id", F.timestamp_micros("micros").alias("delivered_at"))
-    if len(keys) <= MAX_BROADCAST_KEYS:
-        key_df = F.broadcast(key_df)
     return raw.join(key_df, ["period_id", "delivered_at"], "left_semi")
 
 

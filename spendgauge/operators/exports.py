@@ -50,23 +50,13 @@ def exposition_lines(samples: DataFrame) -> DataFrame:
     return numbered.select("line_no", "metric", "series_text", "value", text.alias("text"))
 
 
-# Expositions up to this many lines are written as one file by one task;
-# larger ones as ordered part files.
-MAX_SINGLE_FILE_LINES = 2_000_000
-
-
-def write_exposition(lines: DataFrame, path: str, max_single_file_lines: int = MAX_SINGLE_FILE_LINES) -> None:
+def write_exposition(lines: DataFrame, path: str) -> None:
     """Write numbered exposition lines as text, in line order.
 
-    Up to ``max_single_file_lines`` the lines go to one file (what a
-    Prometheus textfile reader expects), merged from sorted runs by one
-    writer task.  Beyond that each range of lines is written by its own task
-    as an ordered part file, and the parts in name order form the exposition.
+    Each range of lines is written by its own task as a part file, and the
+    parts in name order form the exposition.
     """
-    ordered = lines.orderBy("line_no").select("text")
-    if lines.count() <= max_single_file_lines:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").text(path)
+    lines.orderBy("line_no").select("text").write.mode("overwrite").text(path)
 
 
 def export_rollup(rollup: DataFrame, output_dir: str, prefix: str = DEFAULT_PREFIX) -> ExportPaths:

@@ -334,13 +334,8 @@ FROM r GROUP BY period_id, cluster
 
 
 def _weighted(efficiency, cost):
-    """efficiency x cost, exact to 19 places.
-
-    Two decimal(28,10) factors would need 57 digits, and Spark would round
-    the product to 6 places; narrowing the factors first keeps it exact for
-    efficiencies below 1e8 and costs below 1e10.
-    """
-    return efficiency.try_cast("decimal(18,10)") * cost.try_cast("decimal(20,10)")
+    """efficiency x cost as a double, which holds the product whatever its size."""
+    return efficiency.cast("double") * cost.cast("double")
 
 
 def cost_weighted_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,9 +367,9 @@ r AS (SELECT period_id, name,
       FROM rep WHERE name IS NOT NULL),
 f AS (SELECT period_id, name,
              CASE WHEN cc0 > 0 AND ce IS NOT NULL THEN cc0 END AS cc,
-             CASE WHEN cc0 > 0 AND ce IS NOT NULL THEN CAST(ce AS DECIMAL(18,10)) * CAST(cc0 AS DECIMAL(20,10)) END AS cw,
+             CASE WHEN cc0 > 0 AND ce IS NOT NULL THEN CAST(ce AS DOUBLE) * CAST(cc0 AS DOUBLE) END AS cw,
              CASE WHEN rc0 > 0 AND re IS NOT NULL THEN rc0 END AS rc,
-             CASE WHEN rc0 > 0 AND re IS NOT NULL THEN CAST(re AS DECIMAL(18,10)) * CAST(rc0 AS DECIMAL(20,10)) END AS rw
+             CASE WHEN rc0 > 0 AND re IS NOT NULL THEN CAST(re AS DOUBLE) * CAST(rc0 AS DOUBLE) END AS rw
       FROM r)
 SELECT period_id, name,
        coalesce(CAST(sum(cc) AS DOUBLE), 0) AS cpu_cost,
@@ -394,11 +389,9 @@ def workload_waste_of(reports: DataFrame) -> DataFrame:
     positive and the efficiency readable; an efficiency above 1 (bursting
     past the request) wastes nothing.
     """
-    one = F.lit(1).cast("decimal(18,10)")
-
     def waste(cost_col: str, eff_col: str):
         cost, eff = number(cost_col), number(eff_col)
-        unused = F.greatest(one - eff.try_cast("decimal(18,10)"), F.lit(0).cast("decimal(18,10)"))
+        unused = F.greatest(1 - eff.cast("double"), F.lit(0.0))
         return F.when((cost > 0) & eff.isNotNull(), _weighted(unused, cost))
 
     rows = reports.where(F.col("name").isNotNull()).select(
@@ -422,11 +415,11 @@ WORKLOAD_WASTE_SQL = f"""
 WITH {reports_cte('allocation_rows')},
 r AS (SELECT period_id, name,
              CASE WHEN {num('"cpuCost"')} > 0 AND {num('"cpuEfficiency"')} IS NOT NULL
-                  THEN CAST(greatest(1 - {num('"cpuEfficiency"')}, 0) AS DECIMAL(18,10))
-                       * CAST({num('"cpuCost"')} AS DECIMAL(20,10)) END AS cw,
+                  THEN CAST(greatest(1 - {num('"cpuEfficiency"')}, 0) AS DOUBLE)
+                       * CAST({num('"cpuCost"')} AS DOUBLE) END AS cw,
              CASE WHEN {num('"ramCost"')} > 0 AND {num('"ramEfficiency"')} IS NOT NULL
-                  THEN CAST(greatest(1 - {num('"ramEfficiency"')}, 0) AS DECIMAL(18,10))
-                       * CAST({num('"ramCost"')} AS DECIMAL(20,10)) END AS rw
+                  THEN CAST(greatest(1 - {num('"ramEfficiency"')}, 0) AS DOUBLE)
+                       * CAST({num('"ramCost"')} AS DOUBLE) END AS rw
       FROM rep WHERE name IS NOT NULL)
 SELECT period_id, name, coalesce(CAST(sum(cw) AS DOUBLE), 0) AS cpu_waste,
        coalesce(CAST(sum(rw) AS DOUBLE), 0) AS ram_waste,

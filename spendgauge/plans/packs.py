@@ -137,6 +137,9 @@ def run_queries(spark: SparkSession, queries: list[tuple[str, str]], prefix: str
     single pass over each query; samples and rejects are views of it.
     """
     plans, conflicts = analyse(spark, queries, prefix)
+    for _, _, result, _ in plans:
+        if not split_columns(result.columns)[1]:  # publishes nothing, but its failure ends the run
+            result.write.format("noop").mode("overwrite").save()
     outputs = [file_outputs(result, seq, file_name, published, prefix)
                for seq, file_name, result, published in plans if split_columns(result.columns)[1]]
     if not outputs:

@@ -55,9 +55,6 @@ FROM d GROUP BY period_id HAVING count(*) > 1
 """
 
 
-# Repeated (delivery, line id) keys broadcast to the full-row pass; each key
-# is under 100 bytes, so the bound keeps the broadcast below ~20 MB.
-MAX_BROADCAST_DUPLICATES = 200_000
 LINE_KEY = ["period_id", "delivered_at", "identity_line_item_id"]
 
 
@@ -66,19 +63,14 @@ def duplicate_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Two passes keep the wide rows out of the big shuffle.  First the narrow
     key (delivery and line id) is counted, which finds the repeated ids.
-    Then only the rows of those ids are compared column by column: the
-    repeated keys are broadcast to a semi-join when their counted number is
-    within bound, else joined with a shuffle.
+    Then only the rows of those ids are compared column by column.
     """
     raw = _raw(spark, tables_dir)
     copies = (raw.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") > 1))
     checkpoint_root(spark)
     copies = copies.checkpoint(eager=True)
-    repeated = copies.select(*LINE_KEY)
-    if copies.count() <= MAX_BROADCAST_DUPLICATES:
-        repeated = F.broadcast(repeated)
-    candidates = raw.join(repeated, LINE_KEY, "left_semi")
+    candidates = raw.join(copies.select(*LINE_KEY), LINE_KEY, "left_semi")
     distinct_rows = (candidates.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
                      .groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("distinct_rows")))
     return copies.join(distinct_rows, LINE_KEY).select(
@@ -243,14 +235,17 @@ def rate_mismatch() -> Column:
     With every value scaled to units of 1e-10, amount x rate is in units of
     1e-20 and the test reads 10000 |C x 1e10 - A x R| > 1e18 + |A x R|.
     Spark would round a product of two decimal(28,10) values to six places,
-    so the products are formed on integer-valued decimals instead.
+    so the products are formed on integer-valued decimals instead.  Where these
+    run out of digits (differences of 1e14 and more) doubles decide: their
+    rounding is far below the tolerance.
     """
     a, r, c = _units(F.col(li.AMOUNT)), _units(F.col(li.RATE)), _units(F.col(li.COST))
     product = F.try_multiply(a, r)
     diff = F.try_subtract(F.try_multiply(c, F.lit(10 ** 10).cast("decimal(11,0)")), product)
     lhs = F.try_multiply(F.abs(diff), F.lit(10_000).cast("decimal(5,0)"))
     rhs = F.try_add(F.lit(10 ** 18).cast("decimal(19,0)"), F.abs(product))
-    return lhs > rhs
+    amount, rate, cost = (number(F.col(c)).cast("double") for c in (li.AMOUNT, li.RATE, li.COST))
+    return F.coalesce(lhs > rhs, F.abs(cost - amount * rate) > 0.000001 + 0.0001 * F.abs(amount * rate))
 
 
 def unit_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from spendgauge.functions.periods import parse_report_time, report_utc_date
 from spendgauge.operators import allocation as alloc
 from spendgauge.operators import deliveries
 from spendgauge.operators import line_items as li
-from spendgauge.operators.deliveries import MAX_BROADCAST_KEYS
 from spendgauge.operators.ordering import top_k
 from spendgauge.plans.sqlparts import num, reports_cte, row_positive_cost
 from spendgauge.session import checkpoint_root
@@ -284,8 +283,7 @@ def cost_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     window is per product over the daily series, which holds one row per
     product and day.
     """
-    daily = (daily_costs(_reports(spark, tables_dir)).where(F.col("net_cost").isNotNull())
-             .select("product", "day", F.col("net_cost").cast("double").alias("cost"),
+    daily = (daily_costs(_reports(spark, tables_dir)).select("product", "day", F.col("net_cost").cast("double").alias("cost"),
                      F.unix_date("day").alias("_d")))
     w = Window.partitionBy("product").orderBy("_d").rangeBetween(-BASELINE_DAYS, -1)
     scored = (daily.withColumn("_n", F.count("cost").over(w))
@@ -320,15 +318,14 @@ def spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     and intercept come from one aggregate per product (population
     covariance over variance), so no per-product data is collected.
     """
-    daily = (daily_costs(_reports(spark, tables_dir)).where(F.col("net_cost").isNotNull())
-             .select("product", F.unix_date("day").cast("double").alias("t"),
+    daily = (daily_costs(_reports(spark, tables_dir)).select("product", F.unix_date("day").cast("double").alias("t"),
                      F.col("net_cost").cast("double").alias("y"), "day"))
     # The daily series (products x days) is small and read twice: once for
-    # the last day, once for the fit.
+    # the last day, which counts even if its costs are unreadable, once for the fit.
     checkpoint_root(spark)
     daily = daily.checkpoint(eager=True)
     last_day = daily.agg(F.max("day")).collect()[0][0]
-    fit = (daily.groupBy("product")
+    fit = (daily.where(F.col("y").isNotNull()).groupBy("product")
            .agg(F.count(F.lit(1)).alias("n"), F.covar_pop("t", "y").alias("cov"),
                 F.var_pop("t").alias("var"), F.avg("t").alias("mt"), F.avg("y").alias("my"))
            .where(F.col("n") >= MIN_HISTORY_DAYS)
@@ -383,8 +380,6 @@ def approx_distinct_resources(spark: SparkSession, tables_dir: str) -> DataFrame
     n_small = small.count()
     if n_small == 0:
         return est
-    if n_small <= MAX_BROADCAST_KEYS:
-        small = F.broadcast(small)
     cond = [reports["period_id"].eqNullSafe(small["period_id"]), reports["product"].eqNullSafe(small["product"])]
     exact = (reports.join(small, cond, "left_semi")
              .groupBy("period_id", "product")

@@ -101,11 +101,12 @@ def write_new_version(df: DataFrame, root: str) -> str:
 
     Readers take the newest folder whose write committed (``_SUCCESS``), so a
     table is replaced atomically: a failed write leaves the previous version
-    current, and no version is ever modified in place.
+    current, and no version is ever modified in place.  Numbers of failed
+    writes are not used again.
     """
-    spark = df.sparkSession
-    current = latest_version(spark, root)
-    number = int(current.rsplit("/v-", 1)[1]) + 1 if current else 1
+    jvm, hpath, fs = _fs(df.sparkSession, root)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    number = 1 + max((int(n[2:]) for n in names if n.startswith("v-") and n[2:].isdigit()), default=0)
     path = f"{root.rstrip('/')}/v-{number:010d}"
     df.write.mode("errorifexists").parquet(path)
     return path

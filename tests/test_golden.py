@@ -224,12 +224,10 @@ def test_exposition_text_in_line_order(spark, tmp_path):
         [("b_metric", [("x", "1")], 2.0), ("a_metric", [("x", "2")], 1e7), ("a_metric", [("x", "1")], 0.5)],
         "metric string, labels array<struct<name:string,value:string>>, value double")
     lines = exposition_lines(samples)
-    for limit, name in ((10, "one"), (1, "parts")):
-        out = tmp_path / name
-        write_exposition(lines, str(out), max_single_file_lines=limit)
-        parts = sorted(out.glob("part-*"))
-        text = "".join(p.read_text() for p in parts).splitlines()
-        assert text == ["# TYPE a_metric gauge", 'a_metric{x="1"} 0.5', 'a_metric{x="2"} 1.0E7',
-                        "# TYPE b_metric gauge", 'b_metric{x="1"} 2.0']
-        assert float(text[2].split(" ")[1]) == 1e7
+    write_exposition(lines, str(tmp_path / "text"))
+    parts = sorted((tmp_path / "text").glob("part-*"))
+    text = "".join(p.read_text() for p in parts).splitlines()
+    assert text == ["# TYPE a_metric gauge", 'a_metric{x="1"} 0.5', 'a_metric{x="2"} 1.0E7',
+                    "# TYPE b_metric gauge", 'b_metric{x="1"} 2.0']
+    assert float(text[2].split(" ")[1]) == 1e7
     assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4, 5]
