@@ -26,7 +26,7 @@ SENTENCE_CUT, OTHER_CUT = 4, 16
 # Without a sentence end, cuts are considered at this distance.
 CUT_STEP = 16
 BLOCK_TOKENS = 1 << 19
-CACHE_WORDS = 300_000
+CACHE_WORDS = 1_000_000
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # blank to str.split, but not to tokenizers
 
 
@@ -49,8 +49,6 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
         parts = {}
         for word in words:
             core = word.rstrip(".,;:!?")
@@ -62,17 +60,12 @@ class WordEncoder:
                            for word, (core, end) in parts.items()})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.known) > CACHE_WORDS:
+            self.known.clear()
         split = [text.split() if not any(c in text for c in _SEPARATORS) else None for text in texts]
-        found = []
-        for text, words in zip(texts, split, strict=True):
-            if words is None:
-                found.append(self._direct([text])[0])
-                continue
-            parts = list(map(self.known.get, words))
-            if None in parts:
-                self._learn({w for w, p in zip(words, parts, strict=True) if p is None})
-                parts = [self.known.get(w) or self._direct([w])[0] for w in words]
-            found.append(b"".join(parts))
+        self._learn(set().union(*filter(None, split)) - self.known.keys())
+        found = (self._direct([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
+                 for text, words in zip(texts, split, strict=True))
         return [np.frombuffer(ids, "<u4") for ids in found]
 
 
