@@ -238,11 +238,10 @@ def _suffixes(splitters: np.ndarray, id_col: str, text_col: str):
                 before = (context[later, :REACH] != OUTSIDE).sum(1)
                 after = (context[later, REACH:] != OUTSIDE).sum(1)
                 done = _merged(doc[later], place[later] - before, place[later] + after)
-                yield done.assign(bucket=done["id"] % (len(splitters) + 1), leading=0, context=None)
-                leading = _leading(context[~later])
+                yield done.assign(bucket=done["id"] % (len(splitters) + 1), context=None)
                 yield pd.DataFrame({"id": doc[~later], "begin": place[~later], "end": 0,
-                                    "bucket": np.searchsorted(splitters, leading, side="right"),
-                                    "leading": leading.view(np.int64), "context": [c.tobytes() for c in context[~later]]})
+                                    "bucket": np.searchsorted(splitters, _leading(context[~later]), side="right"),
+                                    "context": [c.tobytes() for c in context[~later]]})
     return emit
 
 
@@ -311,8 +310,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     anchored = shared.groupBy(F.col("id").alias("_id")).agg(F.collect_list("anchor").alias("_anchors"))
     # Both joins take the documents in the same form, so that Spark moves their texts once.
     suffixes = rest.join(anchored, rest[id_col] == anchored["_id"], "left").drop("_id").mapInPandas(
-        _suffixes(splitters, id_col, text_col), "id long, begin long, end long, bucket int, leading long, context binary")
-    spans = (suffixes.repartition("bucket").sortWithinPartitions("leading")
+        _suffixes(splitters, id_col, text_col), "id long, begin long, end long, bucket int, context binary")
+    leading = F.substring("context", REACH + 1, 8)
+    spans = (suffixes.repartition("bucket").withColumn("leading", F.coalesce(F.hex(leading), F.lit(""))).sortWithinPartitions("leading")
              .mapInPandas(_repeated_spans, "id long, begin long, end long")
              .groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("begin", "end")).alias("_spans")))
     cut = F.pandas_udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
