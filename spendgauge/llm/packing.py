@@ -27,14 +27,16 @@ SENTENCE_CUT, OTHER_CUT = 4, 16
 CUT_STEP = 16
 BLOCK_TOKENS = 1 << 19
 CACHE_WORDS = 500_000
-_SEPARATORS = "\x1c\x1d\x1e\x1f"  # blank to str.split, but not to tokenizers
+_BETWEEN = "\x01"
+_UNSPLIT = _BETWEEN + "\x1c\x1d\x1e\x1f"  # the last four are blank to str.split, but not to tokenizers
 
 
 class WordEncoder:
     """Token ids of texts, word by word, with each process remembering the words it met.
 
     The tokenizer drops white space and never joins words, so the ids of a text
-    are those of its words in order.
+    are those of its words in order.  New words are encoded together, with a
+    control character between them whose token shows where each one ends.
     """
 
     def __init__(self, definition: str):
@@ -43,30 +45,30 @@ class WordEncoder:
         ends = [i for token, i in self.tokenizer.get_vocab().items() if token.removesuffix("</w>")[-1:] in (".", "!", "?")]
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_sentence[ends] = True
+        self.between = self._direct([_BETWEEN])[0]
 
-    def _direct(self, texts: list[str]) -> list[bytes]:
+    def _direct(self, texts: list[str]) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {}
-        for word in words:
-            core = word.rstrip(".,;:!?")
-            # Letters and closing punctuation are separate tokens to this tokenizer.
-            parts[word] = (core.lower() if core.isascii() else core, word[len(core):]) if core.isalpha() else (word, "")
-        new = list({p for pair in parts.values() for p in pair if p and p not in self.known})
-        self.known.update(zip(new, self._direct(new), strict=True))
-        self.known.update({word: self.known[core] + (self.known[end] if end else b"")
-                           for word, (core, end) in parts.items()})
+        return np.concatenate([np.array(e.ids, "<u4") for e in found])
+
+    def _learn(self, words: list[str]) -> None:
+        if not words:
+            return
+        lines = [f" {_BETWEEN} ".join(words[i:i + 64]) + f" {_BETWEEN}" for i in range(0, len(words), 64)]
+        ids = self._direct(lines)
+        stops = 4 * np.flatnonzero(ids == self.between)
+        starts = np.append(0, stops[:-1] + 4)
+        self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, starts.tolist(), stops.tolist())), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        split = [text.split() if not any(c in text for c in _SEPARATORS) else None for text in texts]
-        self._learn(set().union(*filter(None, split)) - self.known.keys())
-        found = (self._direct([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
-                 for text, words in zip(texts, split, strict=True))
-        return [np.frombuffer(ids, "<u4") for ids in found]
+        # The tokenizer ignores case; only in ASCII does Python lower it in the same way.
+        split = [None if any(c in text for c in _UNSPLIT) else (text.lower() if text.isascii() else text).split()
+                 for text in texts]
+        self._learn(list(set().union(*filter(None, split)) - self.known.keys()))
+        return [self._direct([text]) if words is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+                for text, words in zip(texts, split, strict=True)]
 
 
 @lru_cache(1)
