@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from spendgauge.functions.numbers import number
 from spendgauge.operators import line_items as li
 from spendgauge.operators.series_state import read_state, upsert
-from spendgauge.sources.tables import path_exists
 
 TOTALS_SCHEMA = "period_id string, delivered_at timestamp, lines bigint, positive_cost decimal(38,10)"
 
@@ -43,9 +42,9 @@ def upsert_latest(updates: DataFrame, state_location: str) -> None:
         if updates.isEmpty():
             return
         fresh = updates.withColumn("_rank", F.lit(1))
-        if path_exists(spark, state_location):
-            periods = [r[0] for r in updates.select("period_id").distinct().collect()]
-            stored = (spark.read.parquet(state_location).where(F.col("period_id").isin(periods))
+        stored = read_state(spark, state_location)
+        if stored is not None:
+            stored = (stored.join(updates.select("period_id").distinct(), "period_id", "left_semi")
                       .select("period_id", "delivered_at", "lines", "positive_cost").withColumn("_rank", F.lit(0)))
             fresh = fresh.unionByName(stored)
         best = (fresh.groupBy("period_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendgauge.functions.numbers import NUMBER_TYPE, number
@@ -58,15 +59,27 @@ def test_backfill_twice_writes_nothing_new(spark, sf0001, tmp_path):
 def test_series_upsert_is_idempotent_and_keeps_missing_series(spark, tmp_path):
     location = str(tmp_path / "state")
     schema = "name string, value double, source string"
-    upsert(spark.createDataFrame([("a", 1.0, "state"), ("b", 2.0, "state")], schema), location, ["name"], 4)
+    upsert(spark.createDataFrame([("a", 1.0, "state"), ("b", 2.0, "state")], schema), location, ["name"])
     refresh = spark.createDataFrame([("a", 5.0, "refresh"), ("c", 7.0, "refresh")], schema)
-    upsert(refresh, location, ["name"], 4)
+    upsert(refresh, location, ["name"])
     once = _sorted_rows(read_state(spark, location).select("name", "value", "source"))
-    upsert(refresh, location, ["name"], 4)
+    upsert(refresh, location, ["name"])
     twice = _sorted_rows(read_state(spark, location).select("name", "value", "source"))
     assert once == twice == [("a", 5.0, "refresh"), ("b", 2.0, "state"), ("c", 7.0, "refresh")]
 
 
+def test_failed_series_upsert_loses_nothing(spark, tmp_path):
+    location = str(tmp_path / "state")
+    rows = spark.createDataFrame([("a", 1.0), (None, 2.0)], "name string, value double")
+    upsert(rows, location, ["name"])
+    failing = rows.withColumn("value", F.when(F.col("name") == "a", F.raise_error("lost").cast("double")).otherwise(3.0))
+    with pytest.raises(Exception, match="lost"):
+        upsert(failing, location, ["name"])
+    assert {tuple(r) for r in read_state(spark, location).collect()} == {("a", 1.0), (None, 2.0)}
+    upsert(rows.where("name is null").withColumn("value", F.lit(3.0)), location, ["name"])
+    assert {tuple(r) for r in read_state(spark, location).collect()} == {("a", 1.0), (None, 3.0)}
+
+
 def test_report_selection_keeps_first_delivery_only(spark, odd_dir):
     raw = read_table(spark, odd_dir, ALLOCATION_ROWS)
     firsts = raw.groupBy("period_id").agg(F.min("delivered_at").alias("first"))
