@@ -14,37 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 SAMPLES = 40
-# Words are told apart by 14 bits of their hash, which bounds the table of random numbers.
-WORDS = 1 << 14
 
 
-def random_numbers(spark: SparkSession) -> DataFrame:
-    """The random draws of every word number, one entry per sample in each array.
-
-    With r and c from Gamma(2, 1) and b uniform, a word of weight w offers
-    log(c) - r * (t - b + 1), where t = floor(log(w) / r + b).  What does not
-    depend on w is worked out here.
-    """
-    def uniform(sample: Column, draw: int) -> Column:
-        return (F.pmod(F.xxhash64("word", sample, F.lit(draw)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-
-    draws = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda k: F.struct(
-        (-F.log(uniform(k, 1) * uniform(k, 2))).alias("r"), F.log(-F.log(uniform(k, 3) * uniform(k, 4))).alias("c"),
-        uniform(k, 5).alias("b")))
-
-    def known(value: Column) -> Column:
-        return F.coalesce(value, F.lit(0.0))  # logarithms count as nullable, which would slow every use
-
-    return (spark.range(WORDS).withColumnRenamed("id", "word").select("word", draws.alias("draws")).select(
-        "word", F.transform("draws", lambda d: known(d["r"])).alias("step"),
-        F.transform("draws", lambda d: known(1 / d["r"])).alias("turns"),
-        F.transform("draws", lambda d: known(d["b"])).alias("shift"),
-        F.transform("draws", lambda d: known(d["c"] + d["r"] * (d["b"] - 1))).alias("level")))
+def _uniforms(draw: int) -> tuple[str, str]:
+    """Two numbers between 0 and 1 that a word's 64-bit hash determines."""
+    mixed = f"xxhash64(word ^ {draw}L)"
+    return tuple(f"(({half} + 0.5D) / 4294967296D)" for half in (f"shiftrightunsigned({mixed}, 32)", f"({mixed} & 4294967295L)"))
 
 
 def _pick(k: int) -> Column:
-    """The smallest offer in sample ``k``; its value tells which word made it at which weight level."""
-    return F.min(F.expr(f"level[{k}] - step[{k}] * floor(log_weight * turns[{k}] + shift[{k}])")).alias(f"pick{k}")
+    """The smallest offer in sample ``k``; its value tells which word made it at which weight level.
+
+    With r and c from Gamma(2, 1) and b uniform, a word of weight w offers
+    log(c) - r * (t - b + 1), where t = floor(log(w) / r + b).
+    """
+    r, c = ("(-ln({} * {}))".format(*_uniforms(3 * k + i)) for i in (0, 1))
+    b, _ = _uniforms(3 * k + 2)
+    return F.min(F.expr(f"ln({c}) - {r} * (floor(log_weight / {r} + {b}) - {b} + 1)")).alias(f"pick{k}")
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
@@ -56,11 +42,9 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> D
     are partitioned by some of the keys already.
     """
     words = F.explode(F.split(F.translate(F.coalesce(F.col(text_col), F.lit("")), "\n\t\r", "   "), " "))
-    counted = (texts.select(*keys, words.alias("word")).select(*keys, F.pmod(F.xxhash64("word"), F.lit(WORDS)).alias("word"))
+    counted = (texts.select(*keys, words.alias("word")).select(*keys, F.xxhash64("word").alias("word"))
                .groupBy(*keys, "word").agg(F.coalesce(F.log(F.log(F.count("*") + F.lit(1.0))), F.lit(0.0)).alias("log_weight")))
-    # The table has WORDS rows whatever the input.
-    drawn = counted.join(F.broadcast(random_numbers(texts.sparkSession)), "word")
-    picked = drawn.groupBy(*keys).agg(*[_pick(k) for k in range(SAMPLES)])
+    picked = counted.groupBy(*keys).agg(*[_pick(k) for k in range(SAMPLES)])
     short = [F.pmod(F.hash(f"pick{k}"), F.lit(65536)) for k in range(SAMPLES)]
     return picked.select(*keys, F.array(*short).alias("picks"))
 

@@ -199,6 +199,13 @@ def test_fingerprints_estimate_similarity(spark):
     assert sum(a == b for a, b in zip(picks[0], picks[1], strict=True)) / len(picks[0]) == pytest.approx(0.6, abs=0.25)
 
 
+def test_long_texts_without_a_common_word_differ(spark):
+    texts = [" ".join(f"{side}{i}" for i in range(20_000)) for side in "ab"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k long, text string")
+    first, second = (r["picks"] for r in fingerprints.fingerprints(rows, ["k"]).collect())
+    assert sum(a == b for a, b in zip(first, second, strict=True)) <= 1
+
+
 def test_next_text_follows_ids(documents):
     rows = fingerprints.with_next_text(documents, "doc_id", "text").where("extra = 0").collect()
     texts = [r["text"] or "" for r in documents.orderBy("doc_id").collect()]
