@@ -28,7 +28,6 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SUBSTITUTED, SURPLUS, JOINED = -0.5, -0.5, -0.5
 PREFIXES = (3, 4, 5, 6)
 CACHE_WORDS = 500_000
-WINDOW = 40
 
 _EDGES = ".,;:?!\"'()[]{}<>*#%&|~`^=+-_/\\«»¿¡"
 _SIGNS_AT_END = re.compile(r"([$@])\1+$|^([$@])\2+")
@@ -53,10 +52,10 @@ class CharacterModel:
 def restore(span: str, model: CharacterModel) -> str:
     """The most likely plain reading of a disguised span, in lower case.
 
-    Spans of any length are read; states keep the last two letters only, so the
-    work grows with the length.
+    Spans of any length are read in one pass; states keep the last two letters
+    and a link to the reading before them, so the work grows with the length.
     """
-    states = {"  ": (0.0, "")}
+    states: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}
     last = ""
     for char in span:
         if char in " .-_*":
@@ -66,22 +65,27 @@ def restore(span: str, model: CharacterModel) -> str:
             if char == last:
                 options.append(("", SURPLUS))
             last = char
-        reached: dict[str, tuple[float, str]] = {}
-        for before, (score, text) in states.items():
+        reached: dict[str, tuple[float, tuple | None]] = {}
+        for before, (score, path) in states.items():
             for letter, cost in options:
                 after = before if not letter or letter == before[1] == " " else before[1] + letter
                 value = score + cost + (model(before, letter) if letter else 0.0)
                 if after not in reached or value > reached[after][0]:
-                    reached[after] = (value, text + letter)
+                    reached[after] = (value, (path, letter) if letter else path)
         states = reached
-    return max((score + model(before, " "), text) for before, (score, text) in states.items())[1]
+    path = max(states.items(), key=lambda state: state[1][0] + model(state[0], " "))[1][1]
+    letters = []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def plain_words(chunk: str, model: CharacterModel | None) -> list[str]:
     """The words a piece of text between blanks stands for."""
     core = _SIGNS_AT_END.sub("", chunk.strip(_EDGES)).strip(_EDGES)
     if model and _DISGUISED.search(core):
-        return [w for i in range(0, len(core), WINDOW) for w in restore(core[i:i + WINDOW], model).split()]
+        return restore(core, model).split()
     return [core] if core else []
 
 
@@ -122,8 +126,7 @@ def evidence(text: str, scores: WordScores) -> tuple[float, float]:
     chunks = set(lowered.split())
     found = sorted(map(scores.__getitem__, chunks))[-2:]
     for span in _SPACED.finditer(lowered):
-        for i in range(0, len(span[0]), WINDOW):
-            found += [scores[w] for w in restore(span[0][i:i + WINDOW], scores.model).split()]
+        found += [scores[w] for w in restore(span[0], scores.model).split()]
     found = [0.0, 0.0, *sorted(found)]
     return found[-1], found[-2]
 

@@ -105,18 +105,29 @@ def test_neighbours_equal_brute_force(spark):
     assert set(found["query_id"]) == set(range(0, 600, 50))
 
 
-def test_toxicity_sees_through_spelling(spark):
+@pytest.fixture(scope="module")
+def toxicity_model(spark):
     # Made-up insults among harmless words.
     rng = random.Random(2)
     rows = [(i, prose(rng, ENGLISH, 30) + (" you grumbler" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
-    model = toxicity.fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    return toxicity.fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+
+
+def test_toxicity_sees_through_spelling(spark, toxicity_model):
     asked = ["you grumbler", "you gr0mbler the", "a g r u m b l e r", "GRUUUUMBLER!", "the cat", "", None]
-    scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model)
+    scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), toxicity_model)
     score = [r["score"] for r in scored.orderBy("doc_id").collect()]
     assert score[0] > 0.5 and score[2] > 0.5 and score[3] > 0.5
     assert max(score[4:]) < 0.5
 
 
+@pytest.mark.parametrize("before", ["the cat and the dog have", "the cat and the dog have " * 50])
+def test_toxicity_reads_long_spans_whole(toxicity_model, before):
+    # A made-up insult, written apart; it begins at the 20th letter or far behind.
+    spaced = " ".join(f"{before} grumbler".replace(" ", ""))
+    assert toxicity.evidence(spaced, toxicity_model.scorer())[0] == toxicity.evidence("grumbler", toxicity_model.scorer())[0] > 0
+
+
 def test_quality_prefers_what_resembles_good_text(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, ENGLISH, 80) if i % 2 else prose(rng, ["###", "$$$", "WIN!!", "FREE!!"], 80), i % 2) for i in range(400)]
