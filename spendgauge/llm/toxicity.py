@@ -3,7 +3,7 @@
 Writers hide abuse as ``1d10t``, ``i d i o t`` or ``idiooooot``.  Such spans are
 read as a noisy channel: every character may stand for itself or for a letter it
 resembles, a repeated letter may be surplus, and a gap may or may not end a
-word.  A Viterbi search finds the reading that a character model of ordinary
+word (``id iot``, ``i-diot``).  A Viterbi search finds the reading that a character model of ordinary
 words likes best, and the restored words are scored.
 """
 
@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ CACHE_WORDS = 500_000
 _EDGES = ".,;:?!\"'()[]{}<>*#%&|~`^=+-_/\\«»¿¡"
 _SIGNS_AT_END = re.compile(r"([$@])\1+$|^([$@])\2+")
 _DISGUISED = re.compile(r"[^\W\d_].*[0-9@$!|+]|[0-9@$!|+].*[^\W\d_]|([^\W\d_])\1\1")
+# Ordinary words look like this too, so they are also taken as they stand.
+_DOUBTFUL = re.compile(r"([^\W\d_])\1|\w[.\-_*]+\w|^[0-9@$!|+]{2,}$")
 _SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){2,}(?!\w)")
 
 
@@ -82,10 +85,12 @@ def restore(span: str, model: CharacterModel) -> str:
 
 
 def plain_words(chunk: str, model: CharacterModel | None) -> list[str]:
-    """The words a piece of text between blanks stands for."""
+    """The words a piece of text between blanks may stand for."""
     core = _SIGNS_AT_END.sub("", chunk.strip(_EDGES)).strip(_EDGES)
     if model and _DISGUISED.search(core):
         return restore(core, model).split()
+    if model and _DOUBTFUL.search(core):
+        return list(dict.fromkeys([core, *restore(core, model).split()]))
     return [core] if core else []
 
 
@@ -100,15 +105,41 @@ class WordScores(dict):
     def __init__(self, weights: dict[str, float], model: CharacterModel):
         super().__init__()
         self.weights, self.model = weights, model
+        self.beginnings = {f[:n] for f in weights for n in range(1, len(f.rstrip("*")))}
+        self.fragments: dict[str, str] = {}
 
     def __missing__(self, chunk: str) -> float:
-        value = max((self.weights.get(f, 0.0) for w in plain_words(chunk, self.model) for f in word_features(w)),
-                    default=0.0)
-        if len(self) >= CACHE_WORDS:
-            self.clear()
+        words = plain_words(chunk, self.model)
+        value = max((self.weights.get(f, 0.0) for w in words for f in word_features(w)), default=0.0)
         self[chunk] = value
+        for word in words:
+            if word in self.beginnings:
+                self.fragments[chunk] = word
         return value
 
+    def trim(self) -> None:
+        """Forget everything once too much is remembered; not while a text is being read."""
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+            self.fragments.clear()
+
+    def split_words(self, chunks: list[str]) -> set[str]:
+        """Telling words that are split over neighbouring pieces and read better as one word."""
+        found = set()
+        for i in [i for i, chunk in enumerate(chunks) if chunk in self.fragments]:
+            parts = [self.fragments[chunks[i]]]
+            while (word := "".join(parts)) in self.beginnings and i + len(parts) < len(chunks):
+                following = plain_words(chunks[i + len(parts)], self.model)
+                if not following:
+                    break
+                parts.append(following[0])
+                joined = word + following[0]
+                # What the first parts tell alone is no sign of a split word.
+                if (any(f in self.weights and len(f.rstrip("*")) > len(word) for f in (joined, joined[:PREFIXES[-1]] + "*"))
+                        and joined in restore(" ".join(parts), self.model).split()):
+                    found.add(joined)
+        return found
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -123,8 +154,10 @@ class ToxicityModel:
 def evidence(text: str, scores: WordScores) -> tuple[float, float]:
     """Weights of the two most telling different words of a text, disguised or not."""
     lowered = text.lower()
-    chunks = set(lowered.split())
-    found = sorted(map(scores.__getitem__, chunks))[-2:]
+    chunks = lowered.split()
+    scores.trim()
+    found = sorted(map(scores.__getitem__, set(chunks)))[-2:]
+    found += [scores[w] for w in scores.split_words(chunks)]
     for span in _SPACED.finditer(lowered):
         found += [scores[w] for w in restore(span[0], scores.model).split()]
     found = [0.0, 0.0, *sorted(found)]
@@ -166,10 +199,11 @@ def fit_toxicity_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     trigrams = dict(zip(grams["gram"], grams["n"].astype(int), strict=True))
 
     def count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, counts, documents = CharacterModel(trigrams), (Counter(), Counter()), [0, 0]
+        counts, documents = (Counter(), Counter()), [0, 0]
+        read = lru_cache(CACHE_WORDS)(partial(plain_words, model=CharacterModel(trigrams)))
         for label, chunks in _texts(batches):
             documents[label] += 1
-            counts[label].update({f for c in chunks for w in plain_words(c, model) for f in word_features(w)})
+            counts[label].update({f for c in chunks for w in read(c) for f in word_features(w)})
         for label in (0, 1):
             counts[label][""] = documents[label]
             yield pd.DataFrame({"feature": list(counts[label]), "label": label, "n": list(counts[label].values())})

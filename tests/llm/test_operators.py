@@ -128,6 +128,13 @@ def test_toxicity_reads_long_spans_whole(toxicity_model, before):
     assert toxicity.evidence(spaced, toxicity_model.scorer())[0] == toxicity.evidence("grumbler", toxicity_model.scorer())[0] > 0
 
 
+@pytest.mark.parametrize("text", ["you grummbler", "you grum bler", "a gr umb ler!", "you g-rumbler", "you grumb1er the", "you grum blers", "the 8080 cat"])
+def test_toxicity_reads_every_kind_of_disguise(toxicity_model, text):
+    # Made-up insults: a doubled letter, split words, an inner sign, a digit for a letter, and digits only.
+    scores = toxicity.ToxicityModel(toxicity_model.trigrams, toxicity_model.weights | {"bobo": 5.0}).scorer()
+    assert toxicity.evidence(text, scores)[0] > 1 and toxicity.evidence("the cat and the dog", scores)[0] == 0
+
+
 def test_quality_prefers_what_resembles_good_text(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, ENGLISH, 80) if i % 2 else prose(rng, ["###", "$$$", "WIN!!", "FREE!!"], 80), i % 2) for i in range(400)]
