@@ -153,7 +153,7 @@ def scan_report_parts(spark: SparkSession, bucket_path: str, fetch: DataFrame) -
     paths = {f"{root}/{r['report_key'].lstrip('/')}": r["period_id"] for r in rows}
     if not paths:
         return spark.createDataFrame([], "period_id string")
-    parts = read_reports(spark, sorted(paths), multi_line=True)
+    parts = read_reports(spark, sorted(paths))
     mapping = spark.createDataFrame(
         [(p, pid) for p, pid in paths.items()], "_path string, period_id string")
     qualified = parts.withColumn("_path", F.regexp_replace("source_path", "^file:", ""))
