@@ -102,14 +102,15 @@ def row_positive_cost(prefix: str = "") -> Column:
     return total
 
 
-def workload_costs(report: DataFrame, by: list[str] | None = None) -> DataFrame:
+def workload_costs(report: DataFrame, by: list[str] | None = None, records: bool = False) -> DataFrame:
     """Per non-NULL workload name (and ``by`` keys): the positive cost of its rows.
 
     A workload with no positive cost gets 0.  The sum is exact (decimal) and
-    is returned as ``cost`` decimal(38,10).
+    is returned as ``cost`` decimal(38,10), with the number of rows as
+    ``records`` if asked for.
     """
     by = list(by or [])
     return (report.where(F.col("name").isNotNull())
             .select(*by, "name", row_positive_cost().alias("_c"))
             .groupBy(*by, "name")
-            .agg(F.sum("_c").alias("cost")))
+            .agg(F.sum("_c").alias("cost"), *([F.count("*").alias("records")] if records else [])))

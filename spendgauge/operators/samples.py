@@ -56,8 +56,8 @@ def numeric_value(df: DataFrame, column: str) -> Column:
         return c.cast("double")
     if not isinstance(dtype, StringType):
         c = c.cast("string")
-    # The cast also reads Java's type suffixes, as in 5d, which are no part of a number.
-    return F.when(~c.rlike(r"[0-9.][dDfF]\s*$"), c).try_cast("double")
+    # The cast also reads Java's type suffixes, as in 5d, and hexadecimal text, which are no decimal numbers.
+    return F.when(~c.rlike(r"[0-9.][dDfF]\s*$|[xX]"), c).try_cast("double")
 
 
 def _label_text(column: str) -> Column:

@@ -18,7 +18,7 @@ from spendgauge.operators import deliveries
 from spendgauge.operators.periods import latest_periods
 from spendgauge.plans.periods import as_of_column
 from spendgauge.session import work_dir
-from spendgauge.sources.bucket import discovered_reports, list_objects, valid_report_periods
+from spendgauge.sources.bucket import discovered_reports, list_objects, one_file_per_period, valid_report_periods
 from spendgauge.sources.ledger import merge_seen, read_ledger, write_ledger
 from spendgauge.sources.reports import list_report_files, read_reports
 from spendgauge.sources.tables import (ALLOCATION_ROWS, BUCKET_OBJECTS, INGEST_LEDGER, latest_version,
@@ -216,7 +216,7 @@ def bucket_reports(spark: SparkSession, bucket_path: str, period_ids: list[str]
     if period_ids is not None:
         found = found.where(F.col("period_id").isin(period_ids))
     root = bucket_path.rstrip("/")
-    paths = sorted(f"{root}/{r['key']}" for r in found.select("key").collect())
+    paths = sorted(f"{root}/{r['key']}" for r in one_file_per_period(found.select("key"), "key").collect())
     if not paths:
         return spark.createDataFrame([], "period_id string, delivered_at timestamp")
     rows = read_reports(spark, paths)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendgauge.functions.periods import usable_ledger_time
 from spendgauge.session import work_dir
+from spendgauge.sources.bucket import object_key
 from spendgauge.sources.ledger import write_ledger
 from spendgauge.sources.reports import read_reports
 from spendgauge.sources.tables import BUCKET_OBJECTS, INGEST_LEDGER, REPORT_MANIFESTS, read_table
@@ -148,14 +149,9 @@ def scan_report_parts(spark: SparkSession, bucket_path: str, fetch: DataFrame) -
     ``bucket_path``.  Parts of one period may have different headers; they
     are unioned by column name.
     """
-    root = bucket_path.rstrip("/")
-    rows = fetch.select("period_id", "report_key").collect()
-    paths = {f"{root}/{r['report_key'].lstrip('/')}": r["period_id"] for r in rows}
+    keys = fetch.select("period_id", F.regexp_replace("report_key", "^/", "").alias("_key")).distinct()
+    paths = [f"{bucket_path.rstrip('/')}/{r['_key']}" for r in keys.select("_key").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], "period_id string")
     parts = read_reports(spark, sorted(paths))
-    mapping = spark.createDataFrame(
-        [(p, pid) for p, pid in paths.items()], "_path string, period_id string")
-    qualified = parts.withColumn("_path", F.regexp_replace("source_path", "^file:", ""))
-    mapping = mapping.withColumn("_path", F.regexp_replace("_path", "^file:", ""))
-    return qualified.join(F.broadcast(mapping), "_path").drop("_path")
+    return parts.withColumn("_key", object_key(spark, "source_path", bucket_path)).join(keys, "_key").drop("_key")

@@ -186,3 +186,56 @@ r AS (SELECT *, row_number() OVER (PARTITION BY period_id ORDER BY cost DESC, na
 SELECT period_id, CAST(rk AS INTEGER) AS rank, name, CAST(cost AS DOUBLE) AS cost FROM r WHERE rk <= 10
 """
 
+
+# --- churn ----------------------------------------------------------------------
+
+def count_churn(raw: DataFrame) -> DataFrame:
+    """How the workload series change at each refresh, in the order in which reports were first delivered.
+
+    A refresh publishes the series of the greatest period loaded so far.  Only a
+    refresh that brings a new greatest period compares series; a late report
+    publishes the same ones again.
+    """
+    periods = raw.where("period_id is not null").groupBy("period_id").agg(F.min("delivered_at").alias("first"))
+    # These windows see one row per period, never report rows.
+    arrival = Window.orderBy("first", "period_id")
+    refreshes = (periods.select(F.row_number().over(arrival).alias("refresh"), F.col("period_id").alias("loaded_period"),
+                                F.max("period_id").over(arrival).alias("current_period"))
+                 .withColumn("previous", F.lag("current_period").over(Window.orderBy("refresh"))))
+    moves = refreshes.where("loaded_period = current_period").select("current_period", "previous")
+    costs = alloc.workload_costs(deliveries.reports(raw), by=["period_id"])
+    new = costs.join(moves, F.col("period_id") == F.col("current_period")).select("current_period", "name", F.col("cost").alias("new"))
+    old = costs.join(moves, F.col("period_id") == F.col("previous")).select("current_period", "name", F.col("cost").alias("old"))
+    series = (new.unionByName(old, allowMissingColumns=True).groupBy("current_period", "name")
+              .agg(F.max("new").alias("new"), F.max("old").alias("old")))
+    counts = series.groupBy("current_period").agg(
+        F.count("new").alias("_all"), F.count_if(F.expr("new is not null and old is null")).alias("appeared"),
+        F.count_if(F.expr("new <> old")).alias("changed"), F.count_if(F.expr("new = old")).alias("unchanged"),
+        F.count_if(F.expr("new is null")).alias("disappeared"))
+    moved = F.col("loaded_period") == F.col("current_period")
+    count = lambda name, otherwise: F.coalesce(F.when(moved, F.col(name)).otherwise(otherwise), F.lit(0)).alias(name)
+    return refreshes.join(counts, "current_period", "left").select(
+        "refresh", "loaded_period", "current_period", count("appeared", F.lit(0)), count("changed", F.lit(0)),
+        count("unchanged", F.col("_all")), count("disappeared", F.lit(0)))
+
+
+def series_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workload series that appear, change, stay and disappear at each refresh."""
+    return count_churn(_rows(spark, tables_dir))
+
+
+SERIES_CHURN_SQL = f"""
+WITH {reports_cte('allocation_rows')},
+f AS (SELECT period_id, min(delivered_at) AS first FROM allocation_rows WHERE period_id IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(row_number() OVER w AS INTEGER) AS refresh, period_id AS loaded_period, max(period_id) OVER w AS current_period
+      FROM f WINDOW w AS (ORDER BY first, period_id)),
+s AS (SELECT r.refresh, c.name, c.cost FROM r JOIN (
+        SELECT period_id, name, sum({row_positive_cost()}) AS cost FROM rep WHERE name IS NOT NULL GROUP BY 1, 2) c
+      ON c.period_id = r.current_period),
+d AS (SELECT coalesce(a.refresh, b.refresh + 1) AS refresh, a.cost AS new, b.cost AS old
+      FROM s a FULL JOIN s b ON a.refresh = b.refresh + 1 AND a.name = b.name)
+SELECT r.refresh, r.loaded_period, r.current_period, count(new) FILTER (WHERE old IS NULL) AS appeared,
+       count(*) FILTER (WHERE new <> old) AS changed, count(*) FILTER (WHERE new = old) AS unchanged,
+       count(old) FILTER (WHERE new IS NULL) AS disappeared
+FROM r LEFT JOIN d USING (refresh) GROUP BY ALL
+"""

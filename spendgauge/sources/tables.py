@@ -60,6 +60,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote."""
+    _, hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str | None]:
     """Values of partition ``column`` present in a partitioned table, from its folder names.
 

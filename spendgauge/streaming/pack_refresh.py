@@ -1,45 +1,92 @@
 """A query pack kept up to date by a stream of report deliveries.
 
-Each micro-batch loads its new deliveries (as the refresh streams do), then
-registers the recency aliases over everything loaded so far, runs the pack
-once, upserts the pack's series into the series state (series missing from
-a run keep their value) and rewrites the Prometheus exposition of the whole
-state.  The pack runs once per micro-batch, the way a scrape refreshes all
-queries after new reports arrive.
+Each micro-batch loads its new deliveries (as the refresh streams do) and then
+refreshes once for every delivery, in order: the recency aliases name the reports
+loaded by then, and the pack runs over them, up to the first query that fails.
+The series are upserted into the series state (series missing from a run keep
+their value), and the Prometheus exposition of the whole state is rewritten.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgauge.functions.labels import labels_text
 from spendgauge.operators.exports import exposition_lines, write_exposition
-from spendgauge.operators.samples import DEFAULT_PREFIX
+from spendgauge.operators.samples import DEFAULT_PREFIX, last_write
 from spendgauge.operators.series_state import read_state
-from spendgauge.plans.packs import pack_queries, referenced_aliases, result_of, run_queries
-from spendgauge.plans.periods import register_recency_views
-from spendgauge.streaming.refresh import RefreshPaths, apply_refreshed, load_batch, record_batch
+from spendgauge.plans.packs import PackResult, pack_queries, referenced_aliases, run_queries
+from spendgauge.plans.periods import alias_of
+from spendgauge.sources.report_table import read_reports_table
+from spendgauge.streaming.refresh import RefreshPaths, apply_refreshed, load_batch, loaded_before, record_batch
+
+
+def aliased_periods(periods: list[str], queries: list[tuple[str, str]]) -> dict[str, str]:
+    """The period behind each alias that the pack names, when ``periods`` are loaded."""
+    named = {alias_of(rank): period for rank, period in enumerate(sorted(periods, reverse=True))}
+    return {alias: named[alias] for alias in referenced_aliases(queries) if alias in named}
+
+
+def start_pack(loaded: DataFrame, views: dict[str, str], queries: list[tuple[str, str]], prefix: str) -> tuple[PackResult, list[tuple[str, str]]]:
+    """Plan the pack over ``views`` of ``loaded``, up to the first query that cannot be planned."""
+    spark = loaded.sparkSession
+    for alias in referenced_aliases(queries):
+        spark.sql(f"DROP VIEW IF EXISTS `{alias}`")
+    for alias, period in views.items():
+        loaded.where(F.col("period_id") == period).drop("period_id", "delivered_at").createOrReplaceTempView(f"`{alias}`")
+    planned = []
+    for file_name, text in queries:
+        try:
+            spark.sql(text)
+        except AnalysisException:
+            break
+        planned.append((file_name, text))
+    return run_queries(spark, planned, prefix), planned
+
+
+def write_outputs(spark: SparkSession, result: PackResult, planned: list[tuple[str, str]], prefix: str, path: str) -> None:
+    """Write a run's samples and rejects; if a query fails as it runs, those of the files before it."""
+    try:
+        result.outputs.write.mode("overwrite").parquet(path)
+    except PySparkException:
+        working = []
+        for query in planned:
+            try:
+                spark.sql(query[1]).write.format("noop").mode("overwrite").save()
+            except PySparkException:
+                break
+            working.append(query)
+        if len(working) == len(planned):
+            raise
+        run_queries(spark, working, prefix).outputs.write.mode("overwrite").parquet(path)
 
 
 def pack_batch(batch: DataFrame, batch_id: int, paths: RefreshPaths, queries: list[tuple[str, str]],
                prefix: str, exposition_path: str) -> None:
-    """Load a micro-batch, rerun the pack over the aliases and publish its series."""
+    """Load a micro-batch, run the pack after each delivery and publish its series."""
     spark = batch.sparkSession
-    kept, currents, stored = load_batch(batch, batch_id, paths)
-    if kept:
-        loaded = spark.read.schema(stored).parquet(paths.reports).drop("batch_id")
-        register_recency_views(loaded, only=referenced_aliases(queries))
-        result = run_queries(spark, queries, prefix)
-        # Each pack query runs once: its samples and rejects are written
-        # together, and the series are taken from that table.
-        outputs_path = f"{paths.snapshots}-outputs/batch_id={batch_id}"
-        result.outputs.write.mode("overwrite").parquet(outputs_path)
-        written = result_of(spark.read.parquet(outputs_path), result.conflicts)
-        series = (written.samples.withColumn("series_key", labels_text("metric", "labels"))
+    periods = list(loaded_before(spark, paths.catalog, batch_id))
+    views = aliased_periods(periods, queries)
+    kept, currents = load_batch(batch, batch_id, paths)
+    outputs_path = f"{paths.snapshots}-outputs/batch_id={batch_id}"
+    refreshes = 0
+    for period, _ in kept:
+        periods = sorted({*periods, period})
+        before, views = views, aliased_periods(periods, queries)
+        if views == before:
+            continue  # an old report, which no query reads: the series stay as they are
+        loaded = read_reports_table(spark, paths.reports).drop("batch_id")
+        result, planned = start_pack(loaded, views, queries, prefix)
+        write_outputs(spark, result, planned, prefix, f"{outputs_path}/refresh={refreshes:06d}")
+        result.conflicts.write.mode("overwrite").parquet(f"{paths.snapshots}-conflicts/batch_id={batch_id}/refresh={refreshes:06d}")
+        refreshes += 1
+    if refreshes:
+        samples = spark.read.parquet(outputs_path).where("kind = 'sample'")
+        series = (last_write(samples, order=["refresh", "_seq"]).withColumn("series_key", labels_text("metric", "labels"))
                   .withColumn("refresh_period", F.lit(max(currents))))
         apply_refreshed(series, batch_id, paths, ["series_key"])
-        result.conflicts.write.mode("overwrite").parquet(f"{paths.snapshots}-conflicts/batch_id={batch_id}")
         state = read_state(spark, paths.state).select("metric", "labels", "value")
         write_exposition(exposition_lines(state), exposition_path)
     record_batch(spark, batch_id, paths, kept, currents)

@@ -8,7 +8,7 @@ import math
 from pathlib import Path
 
 TABLES = ["allocation_rows", "cur_line_items", "bucket_objects", "report_manifests",
-          "ingest_ledger", "query_files"]
+          "ingest_ledger", "query_files", "cluster_resources", "report_records"]
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
