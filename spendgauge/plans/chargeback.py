@@ -155,7 +155,8 @@ WITH {reports_cte('cur_line_items')},
 m AS (SELECT date_trunc('month', try_strptime(line_item_usage_start_date, '%Y-%m-%dT%H:%M:%SZ'))::DATE AS month,
              {", ".join(f"{source} AS {name}" for name, source in SERVICE.items())},
              sum({num(COST)})::DOUBLE AS c, sum({num(AMOUNT)})::DOUBLE AS q
-      FROM rep WHERE {num(COST)} > 0 AND {num(AMOUNT)} > 0 GROUP BY ALL HAVING month IS NOT NULL),
+      FROM rep WHERE {num(COST)} > 0 AND {num(AMOUNT)} > 0
+        AND try_strptime(line_item_usage_start_date, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL GROUP BY ALL),
 pairs AS (SELECT DISTINCT month FROM m WHERE (month - INTERVAL 1 MONTH)::DATE IN (SELECT month FROM m)),
 a AS (SELECT p.month, m.* EXCLUDE (month) FROM pairs p JOIN m ON m.month = p.month),
 b AS (SELECT p.month, m.* EXCLUDE (month) FROM pairs p JOIN m ON m.month = (p.month - INTERVAL 1 MONTH)::DATE)
