@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 from functools import cache
 
@@ -86,6 +87,17 @@ def logistic(value: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(value, -35, 35)))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    A Python worker outlives its task.  Without this it keeps what earlier
+    tasks used, next to the memory of the tasks that run now.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Regroup batches of rows sorted by ``keys`` so that no group is cut."""
     held: list[pd.DataFrame] = []

@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgauge.llm.common import bounded_sample, code_points, held_out, letter_table, runs
+from spendgauge.llm.common import bounded_sample, code_points, held_out, letter_table, release_memory, runs
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 # A word unlike everything a language was seen to write keeps this relative
 # likelihood, so that one odd word cannot decide a document.
 FLOOR = 1e-4
@@ -111,7 +111,7 @@ def mixtures(texts: list[str], model: LanguageModel, penalty: float = 2.0) -> np
     """
     found = np.zeros((len(texts), len(model.languages)))
     buckets, first, doc_of_word = _words(texts)
-    if not len(first):
+    if not len(first) or not model.languages:
         return found
     likely = np.stack([np.add.reduceat(row[buckets], first) for row in model.log_probs])
     likely = np.maximum(np.exp(likely - likely.max(0)), FLOOR)
@@ -141,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     ``lang_pred`` is the language with the largest share (the first by name on
     a tie) and ``score`` that share.  Texts that are NULL or hold no letter get
-    ``und``, 0 and empty lists.  Other columns pass through; existing columns
+    ``und``, 0 and empty lists, and so does every text if the model knows no language.  Other columns pass through; existing columns
     of the new names are replaced.
     """
     added = "lang_pred string, score double, languages array<string>, shares array<double>"
@@ -150,6 +150,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     @F.pandas_udf(f"struct<{added.replace(' ', ':').replace(',:', ',')}>")
     def predict(column: pd.Series) -> pd.DataFrame:
+        release_memory()
         texts = [text if isinstance(text, str) else "" for text in column]
         rows = []
         for start, end in runs([len(t) for t in texts], CHUNK_CHARS):

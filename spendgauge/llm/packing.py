@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from spendgauge.llm.common import release_memory
+
 DOCUMENT_END = 1
 SENTENCE_CUT, OTHER_CUT = 4, 16
 # Without a sentence end, cuts are considered at this distance.
@@ -83,22 +85,21 @@ def choose_cuts(places: np.ndarray, costs: np.ndarray, capacity: int) -> list[in
     last returned cut is left over: at most ``capacity`` tokens, free of charge.
     """
     at = [0, *places.tolist()]
-    cost = [0, *costs.tolist()]
-    total, origin = [0] * len(at), [0] * len(at)
-    window: deque[int] = deque([0])
     last = len(at) - 1
-    for j in range(1, len(at)):
-        while at[j] - at[window[0]] > capacity:
+    # The cheapest way to end a sequence at j costs price[j] - at[j]: what the sequences before it
+    # cost, the padding up to at[j] and the cut itself.
+    price, origin = [0] * last, [0] * last
+    window: deque[int] = deque([0])
+    for j, cost in enumerate(costs[:-1].tolist(), 1):
+        oldest = at[j] - capacity
+        while at[window[0]] < oldest:
             window.popleft()
-        if j == last:
-            break
         origin[j] = window[0]
-        value = total[window[0]] + at[window[0]] + capacity - at[j] + cost[j]
-        total[j] = value
-        while window and total[window[-1]] + at[window[-1]] >= value + at[j]:
+        price[j] = value = price[window[0]] + capacity + cost
+        while window and price[window[-1]] >= value:
             window.pop()
         window.append(j)
-    best = min((i for i in range(last) if at[last] - at[i] <= capacity), key=total.__getitem__)
+    best = min((i for i in range(last) if at[last] - at[i] <= capacity), key=lambda i: price[i] - at[i])
     cuts = []
     while best:
         cuts.append(at[best])
@@ -188,6 +189,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
             while cuts[-1] < left:
                 cuts.append(cuts[-1] + min(capacity, 1 << (left - cuts[-1]).bit_length() - 1))
             yield rows(_pieces(segments, cuts[1:]))
+        release_memory()
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
         pack, f"`{id_col}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

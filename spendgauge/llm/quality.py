@@ -8,7 +8,7 @@ taken piece by piece, because a long text soon serves as its own dictionary.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -40,7 +40,7 @@ def build_dictionary(samples: list[bytes]) -> bytes:
         return b"\n".join(samples)[-DICTIONARY_BYTES:]
 
 
-@cache
+@lru_cache(2)  # one model's dictionaries
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(dictionary)
     data.precompute_compress(level=LEVEL)

@@ -46,6 +46,12 @@ def test_languages(spark):
     assert [by_id[i]["lang_pred"] for i in (3, 4, 5)] == ["und"] * 3
 
 
+def test_without_labelled_rows_no_language_is_found(spark):
+    rows = spark.createDataFrame([(1, "the cat", None), (2, None, None)], "doc_id long, text string, lang string")
+    found = languages.identify_languages(rows, languages.fit_language_model(rows)).collect()
+    assert {(r["lang_pred"], r["score"]) for r in found} == {("und", 0.0)}
+
+
 @pytest.mark.parametrize("capacity", [16, 64, 2048])
 def test_packing_holds_every_token_once(documents, capacity):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
