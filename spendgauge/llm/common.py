@@ -87,12 +87,18 @@ def logistic(value: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(value, -35, 35)))
 
 
-def release_memory() -> None:
-    """Return freed memory to the system.
+#: Functions whose caches outlive a task, because the next task of the same stage needs them again.
+CACHED: list = []
 
-    A Python worker outlives its task.  Without this it keeps what earlier
-    tasks used, next to the memory of the tasks that run now.
+
+def start_stage() -> None:
+    """Free what earlier stages left behind in this Python worker.
+
+    A worker outlives its tasks, so without this the next stage runs next to
+    the remembered words and the unused memory of the one before.
     """
+    for function in CACHED:
+        function.cache_clear()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)

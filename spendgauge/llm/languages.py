@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgauge.llm.common import bounded_sample, code_points, held_out, letter_table, release_memory, runs
+from spendgauge.llm.common import bounded_sample, code_points, held_out, letter_table, runs, start_stage
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -150,7 +150,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     @F.pandas_udf(f"struct<{added.replace(' ', ':').replace(',:', ',')}>")
     def predict(column: pd.Series) -> pd.DataFrame:
-        release_memory()
+        start_stage()
         texts = [text if isinstance(text, str) else "" for text in column]
         rows = []
         for start, end in runs([len(t) for t in texts], CHUNK_CHARS):

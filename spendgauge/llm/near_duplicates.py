@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spendgauge.llm.common import in_block_pairs, reliable, runs, whole_groups
+from spendgauge.llm.common import in_block_pairs, reliable, runs, start_stage, whole_groups
 from spendgauge.llm.components import connected_components
 
 SKETCH = 64
@@ -73,6 +73,7 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
 
 def _sketches(width: int):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start_stage()
         for batch in batches:
             sets = shingle_sets([t if isinstance(t, str) else "" for t in batch["text"]], width)
             yield pd.DataFrame({

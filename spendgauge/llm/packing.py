@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendgauge.llm.common import release_memory
+from spendgauge.llm.common import CACHED
 
 DOCUMENT_END = 1
 SENTENCE_CUT, OTHER_CUT = 4, 16
@@ -78,6 +78,9 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+CACHED.append(word_encoder)
+
+
 def choose_cuts(places: np.ndarray, costs: np.ndarray, capacity: int) -> list[int]:
     """Ends of all full sequences of a stream that starts at 0 and ends at the last place.
 
@@ -189,7 +192,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
             while cuts[-1] < left:
                 cuts.append(cuts[-1] + min(capacity, 1 << (left - cuts[-1]).bit_length() - 1))
             yield rows(_pieces(segments, cuts[1:]))
-        release_memory()
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
         pack, f"`{id_col}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgauge.llm.common import runs, whole_groups
+from spendgauge.llm.common import runs, start_stage, whole_groups
 
 LENGTH = 50
 # Each string of LENGTH bytes holds the whole LEAD bytes of an anchor.

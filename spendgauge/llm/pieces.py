@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from spendgauge.llm.common import code_points
+from spendgauge.llm.common import CACHED, code_points
 
 SPACE = "▁"
 CACHE_WORDS = 800_000
 BATCH_CELLS = 1 << 20
+FILTER_BITS = 22
 UNIGRAM, NORMAL, BYTE = 1, 1, 6
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,20 +46,35 @@ class PieceModel:
         self.piece_scores = {piece: float(self.scores[i]) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.unknown = len(self.pieces)
-        keys = np.array([self._hash(code_points(p)[None])[0] for p in self.ids], np.uint64)
+        keys = np.array([self._hash(code_points(p)) for p in self.ids], np.uint64)
         order = np.argsort(keys)
         self.keys, self.key_ids = keys[order], np.array(list(self.ids.values()))[order]
+        # Most substrings are no piece; their keys are told apart here before the search.
+        self.possible = np.zeros(1 << FILTER_BITS, bool)
+        self.possible[keys >> np.uint64(64 - FILTER_BITS)] = True
         self.line_ends_apart = not any("\n" in p for p in self.ids)
         self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
 
     @staticmethod
-    def _hash(points: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(points), np.uint64)
-        for column in points.T:
-            total = (total + column + np.uint64(1)) * _STEP
-            total ^= total >> np.uint64(32)
-        return total
+    def _longer(key: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Keys of substrings that begin one character (``points``) earlier than those of ``key``."""
+        key = (key + points + np.uint64(1)) * _STEP
+        return key ^ (key >> np.uint64(32))
+
+    def _hash(self, points: np.ndarray) -> int:
+        key = np.zeros(1, np.uint64)
+        for point in points[::-1].astype(np.uint64):
+            key = self._longer(key, point)
+        return int(key[0])
+
+    def _found(self, key: np.ndarray) -> np.ndarray:
+        """The piece of each key, -1 if there is none."""
+        piece = np.full(len(key), -1)
+        rows = np.flatnonzero(self.possible[key >> np.uint64(64 - FILTER_BITS)])
+        place = np.minimum(np.searchsorted(self.keys, key[rows]), len(self.keys) - 1)
+        piece[rows] = np.where(self.keys[place] == key[rows], self.key_ids[place], -1)
+        return piece
 
     def _merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored neighbours until none are left."""
@@ -76,14 +92,13 @@ class PieceModel:
     def _fits(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether merging keeps each pair of pieces apart and whole; ``before`` is -1 at the start of a word."""
         pair, inverse = np.unique((before + 1) * (self.unknown + 1) + piece, return_inverse=True)
-        known = []
-        for key in pair.tolist():
-            if key not in self.pairs:
-                first, second = key // (self.unknown + 1) - 1, key % (self.unknown + 1)
-                texts = [self.pieces[i] for i in (first, second) if 0 <= i < self.unknown]
-                self.pairs[key] = self._merged("".join(texts)) == texts if self.unknown not in (first, second) else (
-                    all(self._merged(t) == [t] for t in texts))
-            known.append(self.pairs[key])
+        keys = pair.tolist()
+        known = list(map(self.pairs.get, keys))
+        for i in [i for i, fits in enumerate(known) if fits is None]:
+            first, second = keys[i] // (self.unknown + 1) - 1, keys[i] % (self.unknown + 1)
+            texts = [self.pieces[p] for p in (first, second) if 0 <= p < self.unknown]
+            known[i] = self.pairs[keys[i]] = self._merged("".join(texts)) == texts if self.unknown not in (first, second) else (
+                all(self._merged(t) == [t] for t in texts))
         return np.array(known, bool)[inverse]
 
     def _segment(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,11 +108,13 @@ class PieceModel:
         best[:, 0] = 0
         last, size = np.full((count, length + 1), -1), np.zeros((count, length + 1), int)
         for end in range(1, length + 1):
-            for width in range(min(end, self.longest), 0, -1):
-                start = end - width
-                key = self._hash(points[:, start:end])
-                place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                piece = np.where(self.keys[place] == key, self.key_ids[place], self.unknown if width == 1 else -1)
+            key, found = np.zeros(count, np.uint64), []
+            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                key = self._longer(key, points[:, start])
+                found.append(self._found(key))
+            found[0][found[0] < 0] = self.unknown
+            for width in range(len(found), 0, -1):
+                start, piece = end - width, found[width - 1]
                 open_ = (piece >= 0) & (best[:, start] > -np.inf)
                 # Merging allows one last piece only, so a row that has it is done.
                 rows = np.flatnonzero(open_ if self.unigram else open_ & (last[:, end] < 0))
@@ -155,11 +172,9 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(word for word in self._split(text) if word not in self.words)
-        self._learn(list(new))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, self._split(text))), "<i4") for text in texts]
+        split = [self._split(text) for text in texts]
+        self._learn(list(set().union(*split) - self.words.keys()))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         data = b"".join(map(self._piece_bytes.__getitem__, ids.tolist()))
@@ -179,6 +194,9 @@ def piece_model(definition: bytes) -> PieceModel:
     return PieceModel(definition)
 
 
+CACHED.append(piece_model)
+
+
 def encode_pieces(text: Column, definition: bytes) -> Column:
     """Piece ids of a text, as little-endian 32-bit numbers; NULL stays NULL and empty text has none."""
     def encode(column: pd.Series) -> pd.Series:

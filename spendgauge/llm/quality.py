@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgauge.llm.common import bounded_sample, fit_logistic, held_out, logistic
+from spendgauge.llm.common import bounded_sample, fit_logistic, held_out, logistic, start_stage
 
 LEVEL = 3
 PIECE_BYTES = 512
@@ -61,6 +61,7 @@ def size_differences(text: str, good: bytes, bad: bytes) -> tuple[float, float]:
 def _differences(good: bytes, bad: bytes):
     @F.pandas_udf("struct<whole:double,worst:double>")
     def measure(column: pd.Series) -> pd.DataFrame:
+        start_stage()
         return pd.DataFrame([size_differences(t if isinstance(t, str) else "", good, bad) for t in column],
                             columns=["whole", "worst"])
     return measure
