@@ -114,6 +114,7 @@ def estimates(sketch: np.ndarray, size: int, sketches: np.ndarray, sizes: np.nda
 
 
 def _likely_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    start_stage()
     for rows in whole_groups(batches, ["value", "part"]):
         keys = rows[["value", "part"]].to_numpy()
         starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1)))
@@ -152,6 +153,7 @@ def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tu
 
 def _confirm(width: int, percent: int):
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start_stage()
         for rows in whole_groups(batches, ["family", "part"]):
             for _, group in rows.groupby(["family", "part"], sort=False):
                 a, b = confirmed_links(group["id"].to_numpy(), shingle_sets(list(group["text"]), width), percent)

@@ -142,6 +142,7 @@ def _documents(ids: pd.Series, texts: pd.Series) -> Iterator[tuple[np.ndarray, l
 
 def _anchor_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Distinct anchors of each document."""
+    start_stage()
     for batch in batches:
         for ids, data, _ in _documents(batch["id"], batch["text"]):
             found = [np.unique(anchors(d)[1]) for d in data]
@@ -213,6 +214,7 @@ def _suffixes(splitters: np.ndarray, id_col: str, text_col: str):
     are finished here and pass on as spans.
     """
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start_stage()
         for batch in batches:
             batch = batch[batch["_anchors"].notna()]
             for ids, data, rows in _documents(batch[id_col].astype("int64"), batch[text_col]):
@@ -247,6 +249,7 @@ def _suffixes(splitters: np.ndarray, id_col: str, text_col: str):
 
 def _repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spans of each document that an earlier document holds, from whole runs of equal leading bytes."""
+    start_stage()
     for rows in whole_groups(batches, ["leading"]):
         open_ = rows["context"].notna()
         yield rows.loc[~open_, ["id", "begin", "end"]]

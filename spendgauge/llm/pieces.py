@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from spendgauge.llm.common import CACHED, code_points
+from spendgauge.llm.common import CACHED, code_points, runs
 
 SPACE = "▁"
 CACHE_WORDS = 800_000
 BATCH_CELLS = 1 << 20
 FILTER_BITS = 22
+#: Texts are split into words for about so many characters at a time.
+TEXT_CHARS = 1 << 20
 UNIGRAM, NORMAL, BYTE = 1, 1, 6
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -172,9 +174,12 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
-        split = [self._split(text) for text in texts]
-        self._learn(list(set().union(*split) - self.words.keys()))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4") for words in split]
+        found = []
+        for start, end in runs([len(t) for t in texts], TEXT_CHARS):
+            split = [self._split(text) for text in texts[start:end]]
+            self._learn(list(set().union(*split) - self.words.keys()))
+            found += [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4") for words in split]
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         data = b"".join(map(self._piece_bytes.__getitem__, ids.tolist()))
