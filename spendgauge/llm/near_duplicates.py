@@ -74,7 +74,7 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
 def _sketches(width: int):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start_stage()
-        for batch in batches:
+        for batch in (whole.iloc[i:i + 1000] for whole in batches for i in range(0, len(whole), 1000)):
             sets = shingle_sets([t if isinstance(t, str) else "" for t in batch["text"]], width)
             yield pd.DataFrame({
                 "id": batch["id"], "n": [len(s) for s in sets],
