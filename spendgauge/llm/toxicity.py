@@ -1,10 +1,11 @@
 """Toxicity scores that see through disguised spelling.
 
 Writers hide abuse as ``1d10t``, ``i d i o t`` or ``idiooooot``.  Such spans are
-read as a noisy channel: every character may stand for itself or for a letter it
-resembles, a repeated letter may be surplus, and a gap may or may not end a
-word (``id iot``, ``i-diot``).  A Viterbi search finds the reading that a character model of ordinary
-words likes best, and the restored words are scored.
+read as a noisy channel: a digit or sign may stand for a letter it resembles, a
+repeated letter may be surplus, and a gap may or may not end a word (``id iot``,
+``i-diot``).  A Viterbi search finds the reading that a character model of
+ordinary words likes best.  The restored words are scored, and so is the span as
+it stands, since ``mp3`` is no disguise.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgauge.llm.common import bounded_sample, fit_logistic, held_out, logistic
+from spendgauge.llm.common import (bounded_sample, code_points, fit_logistic, held_out, letter_table, logistic, reliable, runs,
+                                   start_stage)
 
 # Letters that digits and signs commonly stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -29,11 +31,17 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SUBSTITUTED, SURPLUS, JOINED = -0.5, -0.5, -0.5
 PREFIXES = (3, 4, 5, 6)
 CACHE_WORDS = 500_000
+# Characters counted at a time, and the share of all trigrams below which one is left out of the character model.
+PIECE_CHARS = 1_000_000
+RAREST_TRIGRAM = 1 / 4_000_000
+# Value that a chi-squared variable of one degree of freedom exceeds once in 100,000 times.
+CHANCE = 19.5
 
 _EDGES = ".,;:?!\"'()[]{}<>*#%&|~`^=+-_/\\«»¿¡"
 _SIGNS_AT_END = re.compile(r"([$@])\1+$|^([$@])\2+")
-_DISGUISED = re.compile(r"[^\W\d_].*[0-9@$!|+]|[0-9@$!|+].*[^\W\d_]|([^\W\d_])\1\1")
-# Ordinary words look like this too, so they are also taken as they stand.
+_SIGN = re.compile(r"[0-9@$!|+]")
+_LETTER = re.compile(r"[^\W\d_]")
+_GAP = re.compile(r"[.\-_*]")
 _DOUBTFUL = re.compile(r"([^\W\d_])\1|\w[.\-_*]+\w|^[0-9@$!|+]{2,}$")
 _SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){2,}(?!\w)")
 
@@ -84,16 +92,28 @@ def restore(span: str, model: CharacterModel) -> str:
     return "".join(reversed(letters))
 
 
-def plain_words(chunk: str, model: CharacterModel | None) -> list[str]:
-    """The words a piece of text between blanks may stand for."""
-    core = _SIGNS_AT_END.sub("", chunk.strip(_EDGES)).strip(_EDGES)
-    if model and _DISGUISED.search(core):
-        return restore(core, model).split()
-    if model and _DOUBTFUL.search(core):
+def trimmed(chunk: str) -> str:
+    """A piece of text without the punctuation around it."""
+    return _SIGNS_AT_END.sub("", chunk.strip(_EDGES)).strip(_EDGES)
+
+
+def plain_words(chunk: str, model: CharacterModel) -> list[str]:
+    """The words a piece of text between blanks may stand for: itself, and what a disguise hides."""
+    core = trimmed(chunk)
+    if _DOUBTFUL.search(core) or (_SIGN.search(core) and _LETTER.search(core)):
         return list(dict.fromkeys([core, *restore(core, model).split()]))
     return [core] if core else []
 
 
+_ALIKE = str.maketrans({sign: letters[0] for sign, letters in LOOKALIKES.items()} | {"l": "i"})
+_REPEATED = re.compile(r"(.)\1+", re.DOTALL)
+
+
+def outline(word: str) -> str:
+    """What all readings of a piece without gaps share: one sign for letters that look alike, and no repeats."""
+    return _REPEATED.sub(r"\1", word.translate(_ALIKE))
+
+
 def word_features(word: str) -> list[str]:
     """The word itself and its beginnings, which inflected forms share."""
     return [word, *(word[:n] + "*" for n in PREFIXES if len(word) > n)]
@@ -107,8 +127,27 @@ class WordScores(dict):
         self.weights, self.model = weights, model
         self.beginnings = {f[:n] for f in weights for n in range(1, len(f.rstrip("*")))}
         self.fragments: dict[str, str] = {}
+        self.openings = Openings(model)
+        self.outlines = {outline(f) for f in [*weights, *self.beginnings] if not f.endswith("*")}
+        self.starting_outlines = {outline(f[:-1]) for f in weights if f.endswith("*")}
+        self.lengths = sorted({len(f) for f in self.starting_outlines})
+
+    def can_tell(self, core: str) -> bool:
+        """False if no reading of a piece has, or begins, a telling word; this spares most words the search."""
+        if _GAP.search(core):
+            return True
+        shape = outline(core)
+        if shape in self.outlines:
+            return True
+        for length in self.lengths:
+            if shape[:length] in self.starting_outlines:
+                return True
+        return False
 
     def __missing__(self, chunk: str) -> float:
+        if not self.can_tell(trimmed(chunk)):
+            self[chunk] = 0.0
+            return 0.0
         words = plain_words(chunk, self.model)
         value = max((self.weights.get(f, 0.0) for w in words for f in word_features(w)), default=0.0)
         self[chunk] = value
@@ -119,28 +158,51 @@ class WordScores(dict):
 
     def trim(self) -> None:
         """Forget everything once too much is remembered; not while a text is being read."""
-        if len(self) >= CACHE_WORDS:
+        if len(self) + len(self.openings) >= CACHE_WORDS:
             self.clear()
             self.fragments.clear()
+            self.openings.clear()
+
+    def tells(self, word: str, known: int) -> bool:
+        """Whether more than the first ``known`` letters of a word are telling."""
+        return len(word) > known and (word in self.weights or known < PREFIXES[-1] and word[:PREFIXES[-1]] + "*" in self.weights)
 
     def split_words(self, chunks: list[str]) -> set[str]:
         """Telling words that are split over neighbouring pieces and read better as one word."""
         found = set()
-        for i in [i for i, chunk in enumerate(chunks) if chunk in self.fragments]:
-            parts = [self.fragments[chunks[i]]]
-            while (word := "".join(parts)) in self.beginnings and i + len(parts) < len(chunks):
-                following = plain_words(chunks[i + len(parts)], self.model)
-                if not following:
+        fragments, openings, beginnings = self.fragments, self.openings, self.beginnings
+        for i, (chunk, after) in enumerate(zip(chunks, chunks[1:], strict=False)):
+            if chunk not in fragments:
+                continue
+            word, parts = fragments[chunk], 1
+            # What the first parts tell alone is no sign of a split word.
+            while word in beginnings and (following := openings[after]):
+                joined, parts = word + following, parts + 1
+                if self.tells(joined, len(word)):
+                    pieces = [fragments[chunk], *(openings[c] for c in chunks[i + 1:i + parts])]
+                    if joined in restore(" ".join(pieces), self.model).split():
+                        found.add(joined)
+                if i + parts >= len(chunks):
                     break
-                parts.append(following[0])
-                joined = word + following[0]
-                # What the first parts tell alone is no sign of a split word.
-                if (any(f in self.weights and len(f.rstrip("*")) > len(word) for f in (joined, joined[:PREFIXES[-1]] + "*"))
-                        and joined in restore(" ".join(parts), self.model).split()):
-                    found.add(joined)
+                word, after = joined, chunks[i + parts]
         return found
 
 
+class Openings(dict):
+    """How each piece of text would continue a word begun before it, remembered per process."""
+
+    def __init__(self, model: CharacterModel):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, chunk: str) -> str:
+        core = trimmed(chunk)
+        if _SIGN.search(core) and _LETTER.search(core):
+            core = (restore(core, self.model).split() or [""])[0]
+        self[chunk] = core
+        return core
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     trigrams: dict[str, int]
@@ -170,33 +232,52 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, set[str]]]:
             yield label, set(text.lower().split())
 
 
-def fit_toxicity_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       label_col: str = "toxic", documents_per_label: int = 4000,
-                       features: int = 50_000) -> ToxicityModel:
-    """Learn from at most about ``documents_per_label`` documents of each label.
+def count_trigrams(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """How often each trigram occurs in the words of all texts; two spaces stand before a word, one after it.
 
-    The character model and the word weights come from half of them, the
-    calibration from the other half.  The ``features`` most telling words and
-    beginnings are kept.  Rows without text or label teach nothing.
+    Every text counts.  Trigrams seen once, or less often than one in
+    ``1 / RAREST_TRIGRAM``, are left out, which bounds the result at any input size.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                           F.col(label_col).cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    totals = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
-    sample = bounded_sample(rows, "id", "label", documents_per_label)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start_stage()
+        for batch in batches:
+            texts = [t.lower() for t in batch["text"]]
+            for first, end in runs([len(t) for t in texts], PIECE_CHARS):
+                codes = code_points(" ".join(["", *texts[first:end], ""]))
+                codes = np.where(letter_table()[codes], codes, ord(" ")).astype(np.int64)
+                before, char = codes[:-1], codes[1:]
+                inside = (before != ord(" ")) | (char != ord(" "))
+                earlier = np.where(before == ord(" "), ord(" "), np.append(ord(" "), codes[:-2]))
+                grams, n = np.unique((earlier << 42 | before << 21 | char)[inside], return_counts=True)
+                yield pd.DataFrame({"gram": grams, "n": n})
+
+    counted = reliable(docs.select(F.col(text_col).alias("text")).where("text is not null")
+                       .mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+    least = max(2.0, (counted.agg(F.sum("n")).first()[0] or 0) * RAREST_TRIGRAM)
+    found = counted.where(F.col("n") >= least).toPandas()
+    letters = [found["gram"].to_numpy(np.int64) >> shift & 0x1FFFFF for shift in (42, 21, 0)]
+    return {"".join(map(chr, gram)): int(n) for *gram, n in zip(*letters, found["n"], strict=True)}
+
+
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       label_col: str = "toxic", documents_per_label: int = 4000) -> ToxicityModel:
+    """Learn the character model from all of ``docs``, and toxic words from those that ``labels`` marks.
+
+    At most about ``documents_per_label`` documents of each label are read
+    for the words: half of them for the weights, half for the calibration.
+    A word or beginning is telling if it is at least e times as frequent in
+    toxic documents and a likelihood-ratio test gives chance one in 100,000.  Documents without text,
+    label or id teach no words; one labelled twice counts as toxic if either says so.
+    """
+    marked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+              .where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label")))
+    totals = {row["label"]: row["count"] for row in marked.groupBy("label").count().collect()}
+    # One row per id, and a bounded share of them: small enough for every task at any input size.
+    chosen = F.broadcast(bounded_sample(marked, "id", "label", documents_per_label))
+    sample = reliable(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(chosen, "id"))
     half = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2))
     learning = sample.where(half == 0).select("label", "text")
-
-    def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = Counter()
-        for _, chunks in _texts(batches):
-            for word in (w for c in chunks for w in plain_words(c, None) if w.isalpha()):
-                padded = f"  {word} "
-                counts.update(padded[i:i + 3] for i in range(len(word) + 1))
-        yield pd.DataFrame({"gram": list(counts), "n": list(counts.values())})
-
-    grams = (learning.mapInPandas(count_trigrams, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .where("n > 1").toPandas())
-    trigrams = dict(zip(grams["gram"], grams["n"].astype(int), strict=True))
+    trigrams = count_trigrams(docs, text_col)
 
     def count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, documents = (Counter(), Counter()), [0, 0]
@@ -213,8 +294,11 @@ def fit_toxicity_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     size = seen.where("feature = ''").first()
     toxic, clean = (size["toxic"], size["clean"]) if size else (0, 0)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    telling = (seen.where("feature != '' and toxic >= 3").withColumn("weight", weight).where("weight > 1")
-               .orderBy(F.desc("weight"), "feature").limit(features).toPandas())
+    share = (toxic + 0.5) / (toxic + clean + 1)
+    surprise = sum((F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / ((F.col("toxic") + F.col("clean")) * expected))).otherwise(0.0)
+                    for c, expected in (("toxic", share), ("clean", 1 - share))), F.lit(0.0))
+    telling = (seen.where("feature != ''").withColumn("weight", weight)
+               .where((F.col("weight") > 1) & (2 * surprise > CHANCE)).toPandas())
     model = ToxicityModel(trigrams, dict(zip(telling["feature"], telling["weight"], strict=True)))
 
     measured = (sample.where(half == 1).select("label", _evidence(model)("text").alias("e"))
@@ -261,6 +345,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of documents that are not held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.join(labels.where(~held_out()), "doc_id"))
+    model = fit_toxicity_model(docs.where(~held_out()), labels.where(~held_out()))
     scored = score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

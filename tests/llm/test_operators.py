@@ -116,7 +116,8 @@ def toxicity_model(spark):
     # Made-up insults among harmless words.
     rng = random.Random(2)
     rows = [(i, prose(rng, ENGLISH, 30) + (" you grumbler" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
-    return toxicity.fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.fit_toxicity_model(docs, docs)
 
 
 def test_toxicity_sees_through_spelling(spark, toxicity_model):
@@ -242,7 +243,7 @@ def test_next_text_follows_ids(documents):
     lambda d: fingerprints.with_next_text(d, "doc_id", "text"),
     lambda d: languages.identify_languages(d, languages.fit_language_model(d.withColumn("lang", F.lit(None).cast("string")))),
     lambda d: quality.score_quality(d, quality.fit_quality_model(d.withColumn("quality", F.lit(1)))),
-    lambda d: toxicity.score_toxicity(d, toxicity.fit_toxicity_model(d.withColumn("toxic", F.lit(1))))])
+    lambda d: toxicity.score_toxicity(d, toxicity.fit_toxicity_model(d, d.withColumn("toxic", F.lit(1))))])
 def test_empty_tables_give_empty_results(documents, operator):
     assert operator(documents.where("doc_id < 0")).count() == 0
 
