@@ -107,6 +107,39 @@ FROM marked GROUP BY period_id, cluster
 """
 
 
+# --- orphans --------------------------------------------------------------------------
+
+def find_orphans(lines: DataFrame, allocation: DataFrame, resources: DataFrame) -> DataFrame:
+    """Resources billed after the last period in which their workload ran, and the cost since.
+
+    Only periods in which the cluster reported at all count, so a cluster that
+    stopped reporting does not make its resources orphans.
+    """
+    seen = allocation.where("cluster is not null").select("period_id", "cluster", F.col("name").alias("workload")).distinct()
+    last = seen.where("workload is not null").groupBy("cluster", "workload").agg(F.max("period_id").alias("last_seen"))
+    return (resource_bills(lines, resources).join(last, ["cluster", "workload"]).where("period_id > last_seen")
+            .join(seen.select("period_id", "cluster").distinct(), ["period_id", "cluster"], "left_semi")
+            .groupBy("resource_id", "cluster", "workload", "last_seen")
+            .agg(F.max("period_id").alias("last_billed"), F.sum("cost").cast(MONEY).alias("orphaned_cost")))
+
+
+def orphaned_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster resources still billed although the workload they serve is gone."""
+    return find_orphans(deliveries.reports(read_table(spark, tables_dir, CUR_LINE_ITEMS)),
+                        deliveries.reports(read_table(spark, tables_dir, ALLOCATION_ROWS)),
+                        read_table(spark, tables_dir, CLUSTER_RESOURCES))
+
+
+ORPHANED_RESOURCES_SQL = f"""
+WITH {reports_cte('cur_line_items')}, {reports_cte('allocation_rows', 'alloc')}, {_BILLED},
+last AS (SELECT cluster, name AS workload, max(period_id) AS last_seen FROM alloc GROUP BY ALL)
+SELECT resource_id, cluster, workload, last_seen, max(period_id) AS last_billed, sum(cost) AS orphaned_cost
+FROM lines JOIN last USING (cluster, workload)
+WHERE period_id > last_seen AND (period_id, cluster) IN (SELECT (period_id, cluster) FROM alloc)
+GROUP BY ALL
+"""
+
+
 # --- drivers of change ------------------------------------------------------------------
 
 SERVICE = {"product_code": "line_item_product_code", "usage_type": "line_item_usage_type", "unit": "pricing_unit",

@@ -8,7 +8,8 @@ import math
 from pathlib import Path
 
 TABLES = ["allocation_rows", "cur_line_items", "bucket_objects", "report_manifests",
-          "ingest_ledger", "query_files", "cluster_resources", "report_records"]
+          "ingest_ledger", "query_files", "cluster_resources", "report_records",
+          "savings_plan_usage", "savings_plan_fees"]
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -13,7 +13,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["allocation", "line_items", "periods", "ingest", "workloads", "spend", "quality", "chargeback"]
+MODULES = ["allocation", "line_items", "periods", "ingest", "workloads", "spend", "quality", "chargeback", "commitments"]
 
 
 def _pairs():
