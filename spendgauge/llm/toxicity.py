@@ -280,24 +280,22 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     trigrams = count_trigrams(docs, text_col)
 
     def count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, documents = (Counter(), Counter()), [0, 0]
+        counts = Counter(), Counter()
         read = lru_cache(CACHE_WORDS)(partial(plain_words, model=CharacterModel(trigrams)))
         for label, chunks in _texts(batches):
-            documents[label] += 1
             counts[label].update({f for c in chunks for w in read(c) for f in word_features(w)})
         for label in (0, 1):
-            counts[label][""] = documents[label]
             yield pd.DataFrame({"feature": list(counts[label]), "label": label, "n": list(counts[label].values())})
 
     seen = (learning.mapInPandas(count_features, "feature string, label int, n long").groupBy("feature")
             .agg(F.sum(F.expr("if(label = 1, n, 0)")).alias("toxic"), F.sum(F.expr("if(label = 0, n, 0)")).alias("clean")))
-    size = seen.where("feature = ''").first()
-    toxic, clean = (size["toxic"], size["clean"]) if size else (0, 0)
+    documents = {row["label"]: row["count"] for row in learning.groupBy("label").count().collect()}
+    toxic, clean = documents.get(1, 0), documents.get(0, 0)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     share = (toxic + 0.5) / (toxic + clean + 1)
     surprise = sum((F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / ((F.col("toxic") + F.col("clean")) * expected))).otherwise(0.0)
                     for c, expected in (("toxic", share), ("clean", 1 - share))), F.lit(0.0))
-    telling = (seen.where("feature != ''").withColumn("weight", weight)
+    telling = (seen.withColumn("weight", weight)
                .where((F.col("weight") > 1) & (2 * surprise > CHANCE)).toPandas())
     model = ToxicityModel(trigrams, dict(zip(telling["feature"], telling["weight"], strict=True)))
 
