@@ -136,7 +136,11 @@ def run_queries(spark: SparkSession, queries: list[tuple[str, str]], prefix: str
     ``PackResult.outputs`` holds every file's samples and rejects from a
     single pass over each query; samples and rejects are views of it.
     """
-    plans, conflicts = analyse(spark, queries, prefix)
+    return run_plans(spark, *analyse(spark, queries, prefix), prefix)
+
+
+def run_plans(spark: SparkSession, plans: list, conflicts: DataFrame, prefix: str = DEFAULT_PREFIX) -> PackResult:
+    """Run what ``analyse`` planned; the aliases may name other reports by now."""
     for _, _, result, _ in plans:
         if not split_columns(result.columns)[1]:  # publishes nothing, but its failure ends the run
             result.write.format("noop").mode("overwrite").save()

@@ -9,6 +9,9 @@ their value), and the Prometheus exposition of the whole state is rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +20,14 @@ from spendgauge.functions.labels import labels_text
 from spendgauge.operators.exports import exposition_lines, write_exposition
 from spendgauge.operators.samples import DEFAULT_PREFIX, last_write
 from spendgauge.operators.series_state import read_state
-from spendgauge.plans.packs import PackResult, pack_queries, referenced_aliases, run_queries
+from spendgauge.plans.packs import analyse, pack_queries, referenced_aliases, run_plans
 from spendgauge.plans.periods import alias_of
 from spendgauge.sources.report_table import read_reports_table
 from spendgauge.streaming.refresh import RefreshPaths, apply_refreshed, load_batch, loaded_before, record_batch
 
+#: Refreshes of one micro-batch that run at the same time.
+CONCURRENT_REFRESHES = 6
+
 
 def aliased_periods(periods: list[str], queries: list[tuple[str, str]]) -> dict[str, str]:
     """The period behind each alias that the pack names, when ``periods`` are loaded."""
@@ -29,38 +35,62 @@ def aliased_periods(periods: list[str], queries: list[tuple[str, str]]) -> dict[
     return {alias: named[alias] for alias in referenced_aliases(queries) if alias in named}
 
 
-def start_pack(loaded: DataFrame, views: dict[str, str], queries: list[tuple[str, str]], prefix: str) -> tuple[PackResult, list[tuple[str, str]]]:
+def plan_pack(loaded: DataFrame, views: dict[str, str], queries: list[tuple[str, str]], prefix: str) -> tuple[list, DataFrame]:
     """Plan the pack over ``views`` of ``loaded``, up to the first query that cannot be planned."""
     spark = loaded.sparkSession
     for alias in referenced_aliases(queries):
-        spark.sql(f"DROP VIEW IF EXISTS `{alias}`")
+        spark.catalog.dropTempView(f"`{alias}`")
     for alias, period in views.items():
         loaded.where(F.col("period_id") == period).drop("period_id", "delivered_at").createOrReplaceTempView(f"`{alias}`")
-    planned = []
-    for file_name, text in queries:
+    try:
+        return analyse(spark, queries, prefix)
+    except AnalysisException:
+        return analyse(spark, working_queries(queries, spark.sql, AnalysisException), prefix)
+
+
+def working_queries(queries: list[tuple[str, str]], run: Callable[[str], object], failure: type[Exception]) -> list[tuple[str, str]]:
+    """The queries before the first one that fails."""
+    working = []
+    for query in queries:
         try:
-            spark.sql(text)
-        except AnalysisException:
+            run(query[1])
+        except failure:
             break
-        planned.append((file_name, text))
-    return run_queries(spark, planned, prefix), planned
+        working.append(query)
+    return working
 
 
-def write_outputs(spark: SparkSession, result: PackResult, planned: list[tuple[str, str]], prefix: str, path: str) -> None:
-    """Write a run's samples and rejects; if a query fails as it runs, those of the files before it."""
-    try:
-        result.outputs.write.mode("overwrite").parquet(path)
-    except PySparkException:
-        working = []
-        for query in planned:
-            try:
-                spark.sql(query[1]).write.format("noop").mode("overwrite").save()
-            except PySparkException:
-                break
-            working.append(query)
-        if len(working) == len(planned):
-            raise
-        run_queries(spark, working, prefix).outputs.write.mode("overwrite").parquet(path)
+def write_outputs(spark: SparkSession, plans: list, conflicts: DataFrame, prefix: str, path: str, conflicts_path: str) -> None:
+    """Run a planned pack; its samples and rejects go to ``path``."""
+    run_plans(spark, plans, conflicts, prefix).outputs.write.mode("overwrite").parquet(path)
+    conflicts.write.mode("overwrite").parquet(conflicts_path)
+
+
+def run_refreshes(loaded: DataFrame, refreshes: list[dict[str, str]], queries: list[tuple[str, str]], prefix: str,
+                  outputs_path: str, conflicts_path: str) -> None:
+    """Run the pack for each of ``refreshes``, the periods behind its aliases, several at a time.
+
+    Only planning needs the aliases, so a refresh runs while the next ones are planned.
+    If a query fails as it runs, the outputs of the files before it are written.
+    """
+    spark = loaded.sparkSession
+
+    def places(number: int) -> tuple[str, str]:
+        return f"{outputs_path}/refresh={number:06d}", f"{conflicts_path}/refresh={number:06d}"
+
+    with ThreadPoolExecutor(CONCURRENT_REFRESHES) as pool:
+        runs = [pool.submit(write_outputs, spark, *plan_pack(loaded, views, queries, prefix), prefix, *places(number))
+                for number, views in enumerate(refreshes)]
+    for number, run in enumerate(runs):
+        if isinstance(run.exception(), PySparkException):
+            plans, _ = plan_pack(loaded, refreshes[number], queries, prefix)
+            working = working_queries(queries[:len(plans)], lambda text: spark.sql(text).write.format("noop").mode("overwrite").save(),
+                                      PySparkException)
+            if len(working) == len(plans):
+                run.result()
+            write_outputs(spark, *analyse(spark, working, prefix), prefix, *places(number))
+        else:
+            run.result()
 
 
 def pack_batch(batch: DataFrame, batch_id: int, paths: RefreshPaths, queries: list[tuple[str, str]],
@@ -70,19 +100,17 @@ def pack_batch(batch: DataFrame, batch_id: int, paths: RefreshPaths, queries: li
     periods = list(loaded_before(spark, paths.catalog, batch_id))
     views = aliased_periods(periods, queries)
     kept, currents = load_batch(batch, batch_id, paths)
-    outputs_path = f"{paths.snapshots}-outputs/batch_id={batch_id}"
-    refreshes = 0
+    refreshes = []
     for period, _ in kept:
         periods = sorted({*periods, period})
         before, views = views, aliased_periods(periods, queries)
-        if views == before:
+        if views == before and period not in views.values():
             continue  # an old report, which no query reads: the series stay as they are
-        loaded = read_reports_table(spark, paths.reports).drop("batch_id")
-        result, planned = start_pack(loaded, views, queries, prefix)
-        write_outputs(spark, result, planned, prefix, f"{outputs_path}/refresh={refreshes:06d}")
-        result.conflicts.write.mode("overwrite").parquet(f"{paths.snapshots}-conflicts/batch_id={batch_id}/refresh={refreshes:06d}")
-        refreshes += 1
+        refreshes.append(views)
+    outputs_path = f"{paths.snapshots}-outputs/batch_id={batch_id}"
     if refreshes:
+        run_refreshes(read_reports_table(spark, paths.reports).drop("batch_id"), refreshes, queries, prefix, outputs_path,
+                      f"{paths.snapshots}-conflicts/batch_id={batch_id}")
         samples = spark.read.parquet(outputs_path).where("kind = 'sample'")
         series = (last_write(samples, order=["refresh", "_seq"]).withColumn("series_key", labels_text("metric", "labels"))
                   .withColumn("refresh_period", F.lit(max(currents))))

@@ -142,6 +142,21 @@ def test_pack_refresh_keeps_series_across_deliveries(spark, tmp_path):
                                  'cost_report_cpu{workload="b"} 2.0']
 
 
+def test_pack_refresh_counts_every_file_of_a_delivery(spark, tmp_path):
+    from spendgauge.streaming.pack_refresh import run_pack_refresh
+
+    pack = spark.createDataFrame([
+        ("1.sql", False, "SELECT name, SUM(CAST(cpuCost AS DOUBLE)) AS metric_cpu FROM `report-current.csv` GROUP BY name"),
+        ("2.sql", False, "SELECT name, raise_error('stop') AS metric_no FROM `report-current.csv`"),
+        ("3.sql", False, "SELECT name, 1 AS metric_late FROM `report-current.csv`")], "file_name string, is_dir boolean, sql_text string")
+    landing = str(tmp_path / "landing")
+    for n, costs in enumerate([{"a": 1}, {"a": 2, "b": 4}]):
+        _arrive(_delivery(spark, P1, 1, costs), landing, n)
+    rows = run_pack_refresh(spark, landing, _delivery(spark, P1, 1, {}).schema, str(tmp_path / "ckpt"), str(tmp_path / "out"), pack,
+                            max_files_per_trigger=1).collect()
+    assert {(r["metric"], r["labels"][0]["value"]): r["value"] for r in rows} == {("cost_report_cpu", "a"): 3.0, ("cost_report_cpu", "b"): 4.0}
+
+
 def test_line_item_csv_bucket_stream(spark, tmp_path):
     from spendgauge.streaming.files import run_line_item_file_refresh
     from tests.test_golden import LINE_ITEM_CSV
