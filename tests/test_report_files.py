@@ -41,6 +41,14 @@ def test_fields_with_line_breaks_survive_any_cut_of_the_file(spark, tmp_path, bl
     assert len([r for r in read if r["ragged"]]) == 2
 
 
+def test_records_of_a_file_are_not_gathered_to_find_their_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    rows = read_reports(spark, [str(tmp_path / "a.csv")])
+    assert rows.select("x", "y").collect() == [("1", "2")]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def _records(spark, files):
     rows = [(BUCKET, key, i * 2, record) for key, records in files.items() for i, record in enumerate(records) if record is not None]
     return report_files.stored_records(spark.createDataFrame(rows, "bucket string, key string, record_no long, record string"), BUCKET)
