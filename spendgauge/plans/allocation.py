@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendgauge.functions.labels import labels_text
 from spendgauge.functions.numbers import number
 from spendgauge.operators import allocation as alloc
 from spendgauge.operators import deliveries
@@ -230,7 +231,8 @@ def series_cardinality(spark: SparkSession, tables_dir: str, prefix: str = DEFAU
     # A series is (metric, label set); samples of different periods with the
     # same labels are one series, so count distinct label sets.
     exploded = samples.select("metric", "labels", F.explode("labels").alias("l"))
-    series = samples.groupBy("metric").agg(F.count_distinct("labels").alias("series"))
+    # Their digests are counted: the nine names and values of a set take many times the memory.
+    series = samples.groupBy("metric").agg(F.count_distinct(F.unhex(F.sha2(labels_text("metric", "labels"), 256))).alias("series"))
     values = (exploded.groupBy("metric", F.col("l.name").alias("label_name"))
               .agg(F.count_distinct("l.value").alias("distinct_values")))
     return values.join(series, "metric").select("metric", "label_name", "series", "distinct_values")

@@ -68,3 +68,13 @@ def test_each_alias_view_reads_one_delivery(spark, sf0001):
         scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
         assert f"EqualTo(period_id,{period_id})" in scan
         assert "period_id" not in spark.table(f"`{alias}`").columns
+
+
+def test_series_are_counted_without_keeping_their_label_sets(spark, tmp_path):
+    columns = "period_id delivered_at start end name operation type cpuEfficiency cpuCost ramEfficiency ramCost networkCost loadBalancerCost pvCost".split()
+    rows = [("p", "d", "S", "E", name, "run", "pod", "1", "2", "1", "0", network, "0", "0")
+            for name, network in (('a"', "3"), ('a\\"', "0"), ('a"', "3"), ("b", "0"), (None, "1"))]
+    spark.createDataFrame(rows, columns).withColumn("delivered_at", F.lit(0).cast("timestamp")).write.parquet(str(tmp_path / "allocation_rows.parquet"))
+    found = allocation.series_cardinality(spark, str(tmp_path))
+    assert {(r["series"], r["distinct_values"]) for r in found.where("label_name = 'product'").collect()} == {(4, 3)}
+    assert not re.search(r"keys=\[metric#\d+, labels#", found._jdf.queryExecution().executedPlan().toString())
