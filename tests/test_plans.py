@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from spendgauge.plans import allocation, line_items, quality, spend, workloads
 
