@@ -18,6 +18,9 @@ from spendgauge.functions.numbers import number
 from spendgauge.operators import line_items as li
 from spendgauge.operators.series_state import read_state, upsert
 
+#: Partitions of a new stream's running totals.  They hold one row per delivery, and every
+#: task reports on all partitions to the driver, so many partitions cost more than they help.
+STATE_PARTITIONS = 8
 TOTALS_SCHEMA = "period_id string, delivered_at timestamp, lines bigint, positive_cost decimal(38,10)"
 
 
@@ -58,7 +61,11 @@ def upsert_latest(updates: DataFrame, state_location: str) -> None:
 
 def start_totals_stream(spark: SparkSession, source_dir: str, schema, checkpoint_dir: str, state_location: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the running-totals stream over ``source_dir``; returns the running query."""
+    """Start the running-totals stream over ``source_dir``; returns the running query.
+
+    A new stream keeps its totals in STATE_PARTITIONS partitions; one that restarts
+    keeps the number in its checkpoint.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -67,7 +74,13 @@ def start_totals_stream(spark: SparkSession, source_dir: str, schema, checkpoint
               .foreachBatch(lambda df, bid: upsert_latest(df, state_location)))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # The stream copies the session's settings as it starts.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(STATE_PARTITIONS, int(partitions))))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def run_period_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, state_location: str,

@@ -87,6 +87,19 @@ def test_period_totals_keep_the_latest_delivery_whatever_the_arrival_order(spark
     assert row["delivered_at"].astimezone(dt.timezone.utc) == _t(5)
 
 
+def test_period_totals_keep_few_state_partitions(spark, tmp_path):
+    rows = spark.createDataFrame([(P1, _t(5), "2")], "period_id string, delivered_at timestamp, line_item_unblended_cost string")
+    _arrive(rows, str(tmp_path / "landing"), 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        run_period_totals(spark, str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "state"), rows.schema)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "ckpt" / "state" / "0").iterdir() if p.name.isdigit()]) == 8
+
+
 def test_csv_report_bucket_stream(spark, tmp_path):
     import os
 
