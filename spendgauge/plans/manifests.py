@@ -153,5 +153,7 @@ def scan_report_parts(spark: SparkSession, bucket_path: str, fetch: DataFrame) -
     paths = [f"{bucket_path.rstrip('/')}/{r['_key']}" for r in keys.select("_key").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], "period_id string")
-    parts = read_reports(spark, sorted(paths))
-    return parts.withColumn("_key", object_key(spark, "source_path", bucket_path)).join(keys, "_key").drop("_key")
+    periods = F.broadcast(keys.withColumnRenamed("period_id", "_period"))
+    parts = read_reports(spark, sorted(paths), describe=lambda files: (
+        files.withColumn("_key", object_key(spark, "_file", bucket_path)).join(periods, "_key").drop("_key")))
+    return parts.withColumn("period_id", F.col("_period")).drop("_period")

@@ -9,10 +9,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from spendgauge.operators import series_state
+from spendgauge.operators import deliveries, series_state
 from spendgauge.plans import report_files
 from spendgauge.sources.bucket import object_key
 from spendgauge.sources.report_table import read_reports_table, with_columns, write_reports
+from spendgauge.sources.records import record_fields
 from spendgauge.sources.reports import read_reports
 from spendgauge.streaming.files import run_allocation_file_refresh
 
@@ -49,6 +50,21 @@ def test_records_of_a_file_are_not_gathered_to_find_their_fields(spark, tmp_path
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_rows_of_many_deliveries_are_not_shuffled(spark):
+    micros = 1_790_000_000_000_000
+    raw = spark.range(40).select(F.format_string("p%02d", "id").alias("period_id"), F.timestamp_micros(F.lit(micros)).alias("delivered_at"))
+    found = deliveries.rows_of(raw, [deliveries.Delivery(f"p{i:02d}", micros) for i in range(20)])
+    assert found.count() == 20
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fields_of_records_with_and_without_quotes(spark):
+    expected = {"a,,c,": ["a", None, "c", None], "": [None], ",": [None, None], " x ,y": [" x ", "y"],
+                'a,"",c,': ["a", "", "c", None], '"a,""b""",c': ['a,"b"', "c"]}
+    rows = spark.createDataFrame([(r,) for r in expected], "record string")
+    assert {r["record"]: r["f"] for r in rows.select("record", record_fields("record").alias("f")).collect()} == expected
+
+
 def _records(spark, files):
     rows = [(BUCKET, key, i * 2, record) for key, records in files.items() for i, record in enumerate(records) if record is not None]
     return report_files.stored_records(spark.createDataFrame(rows, "bucket string, key string, record_no long, record string"), BUCKET)
