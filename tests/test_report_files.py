@@ -15,7 +15,7 @@ from spendgauge.sources.bucket import object_key
 from spendgauge.sources.report_table import read_reports_table, with_columns, write_reports
 from spendgauge.sources.records import record_fields
 from spendgauge.sources.reports import read_reports
-from spendgauge.streaming.files import run_allocation_file_refresh
+from spendgauge.streaming.files import report_rows, run_allocation_file_refresh
 
 P1, P2, P3 = "20260901000000-20260902000000", "20260902000000-20260903000000", "20260903000000-20260904000000"
 BUCKET = "bills"
@@ -50,6 +50,15 @@ def test_records_of_a_file_are_not_gathered_to_find_their_fields(spark, tmp_path
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_period_ids_are_found_once_for_each_file(spark, tmp_path):
+    path = tmp_path / "20260901000000-20260902000000.csv"
+    path.write_text("name,period_id\na,x\n")
+    rows = report_rows(spark, spark.createDataFrame([(str(path),)], "path string"), ["name"])
+    assert [(r["name"], r["period_id"]) for r in rows.collect()] == [("a", path.stem)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract(" not in plan[:plan.index("Join Inner")]
+
+
 def test_rows_of_many_deliveries_are_not_shuffled(spark):
     micros = 1_790_000_000_000_000
     raw = spark.range(40).select(F.format_string("p%02d", "id").alias("period_id"), F.timestamp_micros(F.lit(micros)).alias("delivered_at"))
