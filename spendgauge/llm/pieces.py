@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding in numpy, many words at a time.
 
-Words of equal length advance together, one character per step.  For every
+Words advance together, the longest first, one character per step.  For every
 possible last piece the hash of the substring is looked up among the sorted piece
 keys, and the best one leaves a backpointer.  For unigram models the best piece
 is the one with the highest total score.  Pair-merging (BPE) models have one
@@ -103,50 +103,68 @@ class PieceModel:
                 all(self._merged(t) == [t] for t in texts))
         return np.array(known, bool)[inverse]
 
-    def _segment(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Last piece and its length for every beginning of words of equal length (rows)."""
-        count, length = points.shape
-        best = np.full((count, length + 1), -np.inf)
-        best[:, 0] = 0
-        last, size = np.full((count, length + 1), -1), np.zeros((count, length + 1), int)
+    def _segment(self, points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Last piece and its length for every beginning (rows) of words (columns, the longest first)."""
+        length, count = points.shape
+        best = np.full((length + 1, count), -np.inf)
+        best[0] = 0
+        last, size = np.full((length + 1, count), -1), np.zeros((length + 1, count), int)
         for end in range(1, length + 1):
+            count = int(np.searchsorted(-lengths, -end, side="right"))
             key, found = np.zeros(count, np.uint64), []
             for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-                key = self._longer(key, points[:, start])
+                key = self._longer(key, points[start, :count])
                 found.append(self._found(key))
             found[0][found[0] < 0] = self.unknown
             for width in range(len(found), 0, -1):
                 start, piece = end - width, found[width - 1]
-                open_ = (piece >= 0) & (best[:, start] > -np.inf)
+                open_ = (piece >= 0) & (best[start, :count] > -np.inf)
                 # Merging allows one last piece only, so a row that has it is done.
-                rows = np.flatnonzero(open_ if self.unigram else open_ & (last[:, end] < 0))
+                rows = np.flatnonzero(open_ if self.unigram else open_ & (last[end, :count] < 0))
                 if self.unigram:
-                    value = best[rows, start] + self.scores[piece[rows]]
+                    value = best[start, rows] + self.scores[piece[rows]]
                 else:
-                    value = np.where(self._fits(last[rows, start], piece[rows]), 0.0, -np.inf) if len(rows) else best[rows, 0]
-                better = value > best[rows, end]
+                    value = np.where(self._fits(last[start, rows], piece[rows]), 0.0, -np.inf) if len(rows) else best[0, rows]
+                better = value > best[end, rows]
                 rows = rows[better]
-                best[rows, end], last[rows, end], size[rows, end] = value[better], piece[rows], width
+                best[end, rows], last[end, rows], size[end, rows] = value[better], piece[rows], width
         return last, size
 
     def _learn(self, words: list[str]) -> None:
-        by_length: dict[int, list[str]] = {}
-        for word in words:
-            by_length.setdefault(len(word), []).append(word)
-        for length, group in by_length.items():
-            step = max(1, BATCH_CELLS // (length + 1))
-            for first in range(0, len(group), step):
-                part = group[first:first + step]
-                last, size = self._segment(code_points("".join(part)).reshape(len(part), length).astype(np.uint64))
-                for word, pieces, sizes in zip(part, last.tolist(), size.tolist(), strict=True):
-                    ids, end = [], length
-                    while end:
-                        if pieces[end] == self.unknown:
-                            ids += [self.bytes[b] for b in reversed(word[end - 1].encode("utf-8", "replace"))]
-                        else:
-                            ids.append(pieces[end])
-                        end -= sizes[end]
-                    self.words[word] = np.array(ids[::-1], "<i4").tobytes()
+        words = sorted(words, key=len, reverse=True)
+        first = 0
+        while first < len(words):
+            length = len(words[first])
+            part = words[first:first + max(1, BATCH_CELLS // (length + 1))]
+            first += len(part)
+            lengths = np.fromiter(map(len, part), int, len(part))
+            points = np.zeros((len(part), length), np.uint64)
+            points[np.arange(length) < lengths[:, None]] = code_points("".join(part))
+            last, size = self._segment(np.ascontiguousarray(points.T), lengths)
+            # Pieces are found from the end of each word, so they fill its row from the right.
+            ids, place, end = np.zeros((len(part), length), "<i4"), np.full(len(part), length), lengths.copy()
+            rows = np.arange(len(part))
+            while len(rows):
+                place[rows] -= 1
+                ids[rows, place[rows]] = last[end[rows], rows]
+                end[rows] -= size[end[rows], rows]
+                rows = rows[end[rows] > 0]
+            data, width = ids.tobytes(), 4 * length
+            for row, (word, begin) in enumerate(zip(part, place.tolist(), strict=True)):
+                self.words[word] = data[row * width + 4 * begin:(row + 1) * width]
+            for row in np.flatnonzero((ids == self.unknown).any(1)).tolist():
+                self.words[part[row]] = self._with_bytes(part[row], last[:, row].tolist(), size[:, row].tolist())
+
+    def _with_bytes(self, word: str, last: list[int], size: list[int]) -> bytes:
+        """Ids of a word with characters that have no piece; their bytes stand for them."""
+        ids, end = [], len(word)
+        while end:
+            if last[end] == self.unknown:
+                ids += [self.bytes[b] for b in reversed(word[end - 1].encode("utf-8", "replace"))]
+            else:
+                ids.append(last[end])
+            end -= size[end]
+        return np.array(ids[::-1], "<i4").tobytes()
 
     def _split(self, text: str) -> list[str]:
         """Parts that no piece reaches across: before each run of spaces, and around line ends."""

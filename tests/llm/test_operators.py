@@ -250,3 +250,14 @@ def test_empty_tables_give_empty_results(documents, operator):
 
 def test_held_out_share():
     assert sum(zlib.crc32(str(i).encode()) % 5 == 0 for i in range(1000)) == pytest.approx(200, abs=40)
+
+
+def test_words_of_all_lengths_are_encoded_together(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = pieces.PieceModel(file.read())
+    sizes, segment = [], model._segment
+    monkeypatch.setattr(model, "_segment", lambda points, *rest: sizes.append(points.shape) or segment(points, *rest))
+    # Made up for the test: words of one to thirty letters, one with a character that has no piece.
+    text = " ".join(["abcdefghijklmnopqrstuvwxyzabcd"[:n] for n in range(1, 31)] + ["x\U0001F9FFy"])
+    assert model.decode(model.encode([text])[0]) == text
+    assert len(sizes) == 1
