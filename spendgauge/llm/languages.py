@@ -64,6 +64,7 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     sample = bounded_sample(rows, "id", "lang", documents_per_language)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start_stage()
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, group in batch.groupby("lang"):
