@@ -6,7 +6,6 @@ as Parquet in the session's shared folder and read again by the next one.
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +38,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; characters that a cut splits go with it."""
-    @F.pandas_udf("string")
-    def text(column: pd.Series) -> pd.Series:
-        return column.map(lambda data: data.decode("utf-8", "ignore"))
-
-    kept = remove_repeated_passages(docs)
-    return (kept.withColumn("text", F.when(F.col("n_removed") > 0, text("kept")).otherwise(F.col("text")))
+    kept = remove_repeated_passages(docs, as_text=True)
+    return (kept.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 

@@ -279,7 +279,7 @@ def sample_splitters(texts: DataFrame, buckets: int) -> np.ndarray:
     return np.unique(leading[np.linspace(0, len(leading) - 1, buckets + 1)[1:-1].astype(int)]) if len(leading) else leading
 
 
-def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def _cut(text: pd.Series, spans: pd.Series, as_text: bool = False) -> pd.DataFrame:
     rows = []
     for data, found in zip(text, spans, strict=True):
         data = data if isinstance(data, bytes) else b""
@@ -291,17 +291,20 @@ def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
         begin, end = joined["begin"].tolist(), joined["end"].tolist()
         kept = b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)], strict=True))
         rows.append((len(data), len(data) - len(kept), len(begin), kept))
-    return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+    found = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+    return found.assign(kept=[kept.decode("utf-8", "ignore") for kept in found["kept"]]) if as_text else found
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                             as_text: bool = False) -> DataFrame:
     """Cut every byte covered by a 50-byte string that also starts in a document with a smaller id.
 
     Texts are taken as UTF-8 bytes, NULL as empty; strings never cross
     documents and are judged on the texts as given.  Ids are integers; rows that
     share an id are taken as one document and never repeat each other.  Adds
     ``n_bytes``, ``n_removed``, ``n_spans`` (separate cuts) and ``kept`` (the
-    remaining bytes) to every row and replaces columns of these names.
+    remaining bytes) to every row and replaces columns of these names.  With
+    ``as_text``, ``kept`` is a string, without the characters that a cut splits.
     """
     spark = docs.sparkSession
     rest = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_anchors", "_spans")
@@ -318,7 +321,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans = (suffixes.repartition("bucket").withColumn("leading", F.coalesce(F.hex(leading), F.lit(""))).sortWithinPartitions("leading")
              .mapInPandas(_repeated_spans, "id long, begin long, end long")
              .groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("begin", "end")).alias("_spans")))
-    cut = F.pandas_udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
+
+    def cut_spans(text: pd.Series, found: pd.Series) -> pd.DataFrame:
+        return _cut(text, found, as_text)
+
+    cut_spans.__annotations__ = {"text": pd.Series, "found": pd.Series, "return": pd.DataFrame}
+    cut = F.pandas_udf(cut_spans, f"struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if as_text else 'binary'}>")
     return (rest.join(spans, rest[id_col] == spans["_id"], "left")
             .withColumn("_cut", cut(F.col(text_col).cast("binary"), F.col("_spans")))
             .select(*[rest[f"`{c}`"] for c in rest.columns], "_cut.*"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spendgauge.llm import fingerprints, languages, near_duplicates, neighbours, packing, passages, pieces, quality, toxicity
 from spendgauge.llm.components import connected_components
 from spendgauge.llm.url_lists import judge_captures
@@ -189,6 +190,18 @@ def test_repeated_passages_equal_brute_force(documents):
         assert row["n_spans"] == sum(k - 1 not in gone for k in gone)
 
 
+def test_texts_are_cut_in_one_pass(spark, documents):
+    # Made up for the test: 49 bytes and half of the letter after them are repeated.
+    split = spark.createDataFrame([(100, "q" * 49 + "é", ""), (101, "z" + "q" * 49 + "è.", "")], documents.schema)
+    docs = documents.unionByName(split).withColumn("n_chars", F.length("text"))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    found = {r["doc_id"]: r for r in cut.collect()}
+    assert (found[101]["text"], found[101]["n_chars"]) == ("z.", 2)
+    for row in passages.remove_repeated_passages(docs).where("text is not null").collect():
+        assert found[row["doc_id"]]["text"] == bytes(row["kept"]).decode("utf-8", "ignore")
+
+
 def test_multikey_order_sorts_rows():
     rows = np.random.default_rng(1).integers(0, 2, (500, 21)).astype(np.uint8)
     assert [r.tobytes() for r in rows[passages.multikey_order(rows)]] == sorted(r.tobytes() for r in rows)
