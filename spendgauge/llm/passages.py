@@ -5,7 +5,8 @@ with a sparse suffix array.  Only some suffixes are sorted: those that start at
 anchors, positions chosen by the text around them so that equal strings have
 equal anchors.  Sampled splitters deal the suffixes out by their leading bytes,
 each bucket sorts its own by multikey quicksort, and the common prefixes of
-neighbours tell which strings are equal.
+neighbours tell which strings are equal.  Documents that equal an earlier one
+are gone whole, so nothing of them is sorted.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgauge.llm.common import runs, start_stage, whole_groups
+from spendgauge.llm.common import reliable, runs, start_stage, whole_groups
 
 LENGTH = 50
 # Each string of LENGTH bytes holds the whole LEAD bytes of an anchor.
 LEAD = 16
 REACH = LENGTH - LEAD
 CHUNK_BYTES = 1 << 25
+# Documents are searched for common anchors by 40 bits of each hash; a chance match only means a suffix more to sort.
+UNSENT_BITS = np.uint64(24)
 OUTSIDE = 0xFF  # occurs in no UTF-8 text
 SAMPLED_DOCUMENTS = 2000
 
@@ -140,13 +143,27 @@ def _documents(ids: pd.Series, texts: pd.Series) -> Iterator[tuple[np.ndarray, l
         yield ids.to_numpy()[first:end], data[first:end], slice(first, end)
 
 
-def _anchor_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _anchor_hashes(id_col: str, text_col: str):
     """Distinct anchors of each document."""
-    start_stage()
-    for batch in batches:
-        for ids, data, _ in _documents(batch["id"], batch["text"]):
-            found = [np.unique(anchors(d)[1]) for d in data]
-            yield pd.DataFrame({"anchor": np.concatenate(found).view(np.int64), "id": np.repeat(ids, [len(f) for f in found])})
+    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start_stage()
+        for batch in batches:
+            for ids, data, _ in _documents(batch[id_col], batch[text_col]):
+                found = [np.unique(anchors(d)[1] >> UNSENT_BITS) for d in data]
+                yield pd.DataFrame({"anchor": np.concatenate(found).view(np.int64), "id": np.repeat(ids, [len(f) for f in found])})
+    return emit
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text.cast("binary"), 256))
+
+
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``id``, ``digest`` and ``end`` (bytes) of texts that equal the text of a smaller id and can hold a repeated string."""
+    digests = texts.where(F.length("text") >= LENGTH).select(
+        "id", _digest(F.col("text")).alias("digest"), F.length("text").cast("long").alias("end"))
+    first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return reliable(digests.join(first, "digest").where("id > first").select("id", "digest", "end"))
 
 
 def _surroundings(data: bytes, at: np.ndarray, hashes: np.ndarray, least: np.ndarray) -> np.ndarray:
@@ -221,7 +238,7 @@ def _suffixes(splitters: np.ndarray, id_col: str, text_col: str):
                 places, contexts = [], []
                 for text, shared in zip(data, batch["_anchors"].iloc[rows], strict=True):
                     at, hashes, least = anchors(text)
-                    wanted = np.isin(hashes, np.asarray(shared, np.int64).view(np.uint64))
+                    wanted = np.isin(hashes >> UNSENT_BITS, np.asarray(shared, np.int64).view(np.uint64))
                     places.append(at[wanted])
                     contexts.append(_surroundings(text, at[wanted], hashes[wanted], least))
                 doc = np.repeat(ids, [len(p) for p in places])
@@ -241,9 +258,13 @@ def _suffixes(splitters: np.ndarray, id_col: str, text_col: str):
                 after = (context[later, REACH:] != OUTSIDE).sum(1)
                 done = _merged(doc[later], place[later] - before, place[later] + after)
                 yield done.assign(bucket=done["id"] % (len(splitters) + 1), context=None)
-                yield pd.DataFrame({"id": doc[~later], "begin": place[~later], "end": 0,
-                                    "bucket": np.searchsorted(splitters, _leading(context[~later]), side="right"),
-                                    "context": [c.tobytes() for c in context[~later]]})
+                # Similar suffixes next to each other take less room on their way.
+                leading = _leading(context)
+                first = np.flatnonzero(~later)
+                first = first[np.argsort(leading[first], kind="stable")]
+                yield pd.DataFrame({"id": doc[first], "begin": place[first], "end": 0,
+                                    "bucket": np.searchsorted(splitters, leading[first], side="right"),
+                                    "context": [c.tobytes() for c in context[first]]})
     return emit
 
 
@@ -307,19 +328,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ``as_text``, ``kept`` is a string, without the characters that a cut splits.
     """
     spark = docs.sparkSession
-    rest = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_anchors", "_spans")
+    rest = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_anchors", "_spans", "_copies")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     splitters = sample_splitters(texts, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    shared = (texts.mapInPandas(_anchor_hashes, "anchor long, id long").repartition("anchor")
+    copies = later_copies(texts)
+    copied = copies.groupBy(F.col("id").alias("_id")).agg(F.collect_set("digest").alias("_copies"))
+    fresh = (rest.join(copied, rest[id_col] == copied["_id"], "left")
+             .where(F.col("_copies").isNull() | ~F.array_contains("_copies", _digest(F.col(text_col)))).drop("_id", "_copies"))
+    shared = (fresh.mapInPandas(_anchor_hashes(id_col, text_col), "anchor long, id long").repartition("anchor")
               .sortWithinPartitions("anchor", "id").mapInPandas(_shared_anchors, "anchor long, id long"))
     anchored = shared.groupBy(F.col("id").alias("_id")).agg(F.collect_list("anchor").alias("_anchors"))
-    # Both joins take the documents in the same form, so that Spark moves their texts once.
+    # All joins take the documents in the same form, so that Spark moves their texts once.
     suffixes = rest.join(anchored, rest[id_col] == anchored["_id"], "left").drop("_id").mapInPandas(
         _suffixes(splitters, id_col, text_col), "id long, begin long, end long, bucket int, context binary")
     leading = F.substring("context", REACH + 1, 8)
     spans = (suffixes.repartition("bucket").withColumn("leading", F.coalesce(F.hex(leading), F.lit(""))).sortWithinPartitions("leading")
              .mapInPandas(_repeated_spans, "id long, begin long, end long")
+             .unionByName(copies.select("id", F.lit(0).cast("long").alias("begin"), "end"))
              .groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("begin", "end")).alias("_spans")))
 
     def cut_spans(text: pd.Series, found: pd.Series) -> pd.DataFrame:

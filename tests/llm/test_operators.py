@@ -190,6 +190,13 @@ def test_repeated_passages_equal_brute_force(documents):
         assert row["n_spans"] == sum(k - 1 not in gone for k in gone)
 
 
+def test_later_copies_are_known_before_anything_is_sorted(spark):
+    long = "w" * 60
+    rows = [(3, long), (1, long), (1, long), (2, None), (4, "short"), (5, "short"), (3, long + "x"), (6, long + "x")]
+    texts = spark.createDataFrame(rows, "id long, text string").withColumn("text", F.col("text").cast("binary"))
+    assert sorted((r["id"], r["end"]) for r in passages.later_copies(texts).collect()) == [(3, 60), (6, 61)]
+
+
 def test_texts_are_cut_in_one_pass(spark, documents):
     # Made up for the test: 49 bytes and half of the letter after them are repeated.
     split = spark.createDataFrame([(100, "q" * 49 + "é", ""), (101, "z" + "q" * 49 + "è.", "")], documents.schema)
