@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding in numpy, many words at a time.
 
-Words advance together, the longest first, one character per step.  For every
+Texts are cut where no piece can lie, and the ids of the words between are
+remembered by a hash.  New words advance together, the longest first, one character per step.  For every
 possible last piece the hash of the substring is looked up among the sorted piece
 keys, and the best one leaves a backpointer.  For unigram models the best piece
 is the one with the highest total score.  Pair-merging (BPE) models have one
@@ -11,6 +12,7 @@ merging would make of their text; such pairs count as 0 and all others are barre
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -19,10 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from spendgauge.llm.common import CACHED, code_points, runs
+from spendgauge.llm.common import CACHED, code_points, letter_table, runs
 
 SPACE = "▁"
-CACHE_WORDS = 800_000
+WORD_BITS = 20
+CACHE_IDS = 1 << 23
 BATCH_CELLS = 1 << 20
 FILTER_BITS = 22
 #: Texts are split into words for about so many characters at a time.
@@ -55,8 +58,24 @@ class PieceModel:
         self.possible = np.zeros(1 << FILTER_BITS, bool)
         self.possible[keys >> np.uint64(64 - FILTER_BITS)] = True
         self.line_ends_apart = not any("\n" in p for p in self.ids)
+        # Letters count 1 and punctuation marks 2, unless some piece holds both side by side.
+        self.kinds = letter_table().astype(np.uint8)
+        self.kinds[[ord(c) for c in string.punctuation]] = 2
+        if any(self._meets_mark(code_points(p)).any() for p in self.ids):
+            self.kinds[:] = 0
         self.pairs: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
+        self._forget_words()
+
+    def _forget_words(self) -> None:
+        """Empty the table of words: hash, and where the ids of each begin and how many they are."""
+        self.word_hashes = np.zeros(1 << WORD_BITS, np.uint64)
+        self.word_begins, self.word_counts = np.zeros((2, 1 << WORD_BITS), np.int64)
+        self.word_ids, self.used = np.zeros(1 << 16, "<i4"), 0
+
+    def _meets_mark(self, points: np.ndarray) -> np.ndarray:
+        """Where a letter and a punctuation mark meet, for every character but the first."""
+        kinds = self.kinds[points]
+        return (kinds[1:] | kinds[:-1]) == 3
 
     @staticmethod
     def _longer(key: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -130,75 +149,98 @@ class PieceModel:
                 best[end, rows], last[end, rows], size[end, rows] = value[better], piece[rows], width
         return last, size
 
-    def _learn(self, words: list[str]) -> None:
-        words = sorted(words, key=len, reverse=True)
-        first = 0
-        while first < len(words):
-            length = len(words[first])
-            part = words[first:first + max(1, BATCH_CELLS // (length + 1))]
+    def _learn(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of a text; returns where the ids of each begin and how many they are."""
+        begins, counts = np.zeros((2, len(starts)), np.int64)
+        order, first = np.argsort(-lengths, kind="stable"), 0
+        while first < len(order):
+            length = int(lengths[order[first]])
+            part = order[first:first + max(1, BATCH_CELLS // (length + 1))]
             first += len(part)
-            lengths = np.fromiter(map(len, part), int, len(part))
-            points = np.zeros((len(part), length), np.uint64)
-            points[np.arange(length) < lengths[:, None]] = code_points("".join(part))
-            last, size = self._segment(np.ascontiguousarray(points.T), lengths)
-            # Pieces are found from the end of each word, so they fill its row from the right.
-            ids, place, end = np.zeros((len(part), length), "<i4"), np.full(len(part), length), lengths.copy()
-            rows = np.arange(len(part))
-            while len(rows):
-                place[rows] -= 1
-                ids[rows, place[rows]] = last[end[rows], rows]
-                end[rows] -= size[end[rows], rows]
-                rows = rows[end[rows] > 0]
-            data, width = ids.tobytes(), 4 * length
-            for row, (word, begin) in enumerate(zip(part, place.tolist(), strict=True)):
-                self.words[word] = data[row * width + 4 * begin:(row + 1) * width]
-            for row in np.flatnonzero((ids == self.unknown).any(1)).tolist():
-                self.words[part[row]] = self._with_bytes(part[row], last[:, row].tolist(), size[:, row].tolist())
-
-    def _with_bytes(self, word: str, last: list[int], size: list[int]) -> bytes:
-        """Ids of a word with characters that have no piece; their bytes stand for them."""
-        ids, end = [], len(word)
-        while end:
-            if last[end] == self.unknown:
-                ids += [self.bytes[b] for b in reversed(word[end - 1].encode("utf-8", "replace"))]
-            else:
-                ids.append(last[end])
-            end -= size[end]
-        return np.array(ids[::-1], "<i4").tobytes()
-
-    def _split(self, text: str) -> list[str]:
-        """Parts that no piece reaches across: before each run of spaces, and around line ends."""
-        if not text:
-            return []
-        found = []
-        lines = (self.prefix + text.replace(" ", SPACE)).split("\n") if self.line_ends_apart else [
-            self.prefix + text.replace(" ", SPACE)]
-        for i, line in enumerate(lines):
-            if i:
-                found.append("\n")
-            held = ""
-            first, *others = line.split(SPACE)
-            if first:
-                found.append(first)
-            for word in others:
-                held += SPACE
-                if word:
-                    found.append(held + word)
-                    held = ""
-            if held:
-                found.append(held)
-        return found
+            step, size = np.arange(length)[:, None], lengths[part]
+            letters = np.where(step < size, points[np.minimum(starts[part] + step, len(points) - 1)], 0).astype(np.uint64)
+            flat, counts[part] = self._word_ids(letters, size)
+            begins[part] = self.used + np.cumsum(counts[part]) - counts[part]
+            if self.used + len(flat) > len(self.word_ids):
+                self.word_ids = np.append(self.word_ids, np.zeros(self.used + len(flat), "<i4"))
+            self.word_ids[self.used:self.used + len(flat)] = flat
+            self.used += len(flat)
+        return begins, counts
+
+    def _word_ids(self, points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words (columns, the longest first) one after another, and how many each has."""
+        last, size = self._segment(points, lengths)
+        # Pieces are found from the end of each word, so they fill its row from the right.
+        length, count = points.shape
+        ids, place, end = np.full((count, length), -1), np.full(count, length), lengths.copy()
+        rows = np.arange(count)
+        while len(rows):
+            place[rows] -= 1
+            piece = last[end[rows], rows]
+            # A character without a piece is kept as a number above all ids.
+            ids[rows, place[rows]] = np.where(piece == self.unknown, self.unknown + points[end[rows] - 1, rows].astype(int), piece)
+            end[rows] -= size[end[rows], rows]
+            rows = rows[end[rows] > 0]
+        flat, counts = ids[ids >= 0], length - place
+        odd = flat >= self.unknown
+        if odd.any():
+            data = [chr(c).encode("utf-8", "replace") for c in (flat[odd] - self.unknown).tolist()]
+            room = np.ones(len(flat), int)
+            room[odd] = [len(d) for d in data]
+            counts = np.add.reduceat(room, np.cumsum(counts) - counts)
+            flat = np.repeat(flat, room)
+            flat[np.repeat(odd, room)] = [self.bytes[b] for b in b"".join(data)]
+        return flat, counts
+
+    def _word_starts(self, points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """Places that no piece reaches across: before each run of spaces, around line ends, between letters and marks."""
+        start = np.zeros(len(points), bool)
+        start[text_starts] = True
+        space = points == ord(SPACE)
+        start[1:] |= (space[1:] & ~space[:-1]) | self._meets_mark(points)
+        if self.line_ends_apart:
+            line_end = points == ord("\n")
+            start |= line_end
+            start[1:] |= line_end[:-1]
+        return np.flatnonzero(start)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.words) > CACHE_WORDS:
-            self.words.clear()
         found = []
-        for start, end in runs([len(t) for t in texts], TEXT_CHARS):
-            split = [self._split(text) for text in texts[start:end]]
-            self._learn(list(set().union(*split) - self.words.keys()))
-            found += [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4") for words in split]
+        for first, end in runs([len(t) for t in texts], TEXT_CHARS):
+            found += self._encode([self.prefix + t.replace(" ", SPACE) if t else "" for t in texts[first:end]])
         return found
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        if self.used > CACHE_IDS:
+            self._forget_words()
+        points = code_points("".join(texts))
+        ends = np.cumsum([len(t) for t in texts])
+        if not len(points):
+            return [np.zeros(0, "<i4") for _ in texts]
+        text_starts = np.append(0, ends[:-1])
+        starts = self._word_starts(points, text_starts[text_starts < ends])
+        lengths = np.diff(np.append(starts, len(points)))
+        letters = (np.arange(len(points)) - np.repeat(starts, lengths)).astype(np.uint64) << np.uint64(21) | points
+        letters = (letters + np.uint64(1)) * _STEP
+        letters ^= letters >> np.uint64(32)
+        letters *= np.uint64(0xBF58476D1CE4E5B9)
+        letters ^= letters >> np.uint64(29)
+        words = np.add.reduceat(letters, starts)
+        place = words >> np.uint64(64 - WORD_BITS)
+        begins, counts = self.word_begins[place], self.word_counts[place]
+        new = np.flatnonzero((self.word_hashes[place] != words) | (counts == 0))
+        if len(new):
+            _, one, same = np.unique(words[new], return_index=True, return_inverse=True)
+            learnt = self._learn(points, starts[new[one]], lengths[new[one]])
+            begins[new], counts[new] = learnt[0][same], learnt[1][same]
+            # Of words with the same place in the table, one stays.
+            kept = new[one]
+            self.word_hashes[place[kept]], self.word_begins[place[kept]], self.word_counts[place[kept]] = (
+                words[kept], begins[kept], counts[kept])
+        before = np.append(0, np.cumsum(counts))
+        ids = self.word_ids[np.arange(before[-1]) + np.repeat(begins - before[:-1], counts)]
+        return np.split(ids, before[np.searchsorted(starts, ends[:-1])])
+
     def decode(self, ids: np.ndarray) -> str:
         data = b"".join(map(self._piece_bytes.__getitem__, ids.tolist()))
         text = data.decode("utf-8", "replace").replace(SPACE, " ")

@@ -281,3 +281,23 @@ def test_words_of_all_lengths_are_encoded_together(monkeypatch):
     text = " ".join(["abcdefghijklmnopqrstuvwxyzabcd"[:n] for n in range(1, 31)] + ["x\U0001F9FFy"])
     assert model.decode(model.encode([text])[0]) == text
     assert len(sizes) == 1
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        definition = file.read()
+    model, sizes = pieces.PieceModel(definition), []
+    model.encode(["the garden"])
+    segment = model._segment
+    monkeypatch.setattr(model, "_segment", lambda points, *rest: sizes.append(points.shape) or segment(points, *rest))
+    texts = ["garden, the.", "", "(the) cat's \U0001F9FF\n\nend", "  "]
+    found = [ids.tolist() for ids in model.encode(texts)]
+    model.encode(texts)
+    assert len(sizes) == 1
+    model.encode(["garden; the:"])
+    assert sizes[1:] == [(1, 2)]
+    # With hardly any room for words, they are encoded anew and stay the same.
+    monkeypatch.setattr(pieces, "WORD_BITS", 2)
+    monkeypatch.setattr(pieces, "CACHE_IDS", 10)
+    small = pieces.PieceModel(definition)
+    assert [[ids.tolist() for ids in small.encode(texts)] for _ in range(3)] == [found] * 3
