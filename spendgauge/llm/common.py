@@ -8,6 +8,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +100,12 @@ def start_stage() -> None:
     """
     for function in CACHED:
         function.cache_clear()
+    free_unused_memory()
+
+
+def free_unused_memory() -> None:
+    """Return to the system what Arrow and the C library keep of freed memory, which can be more than is in use."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -72,16 +73,17 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
 
 
 def _sketches(width: int):
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start_stage()
-        for batch in (whole.iloc[i:i + 1000] for whole in batches for i in range(0, len(whole), 1000)):
-            sets = shingle_sets([t if isinstance(t, str) else "" for t in batch["text"]], width)
-            yield pd.DataFrame({
-                "id": batch["id"], "n": [len(s) for s in sets],
-                "key": [np.array([s.sum(dtype=np.uint64), _mix(s * np.uint64(3)).sum(dtype=np.uint64)]).tobytes()
-                        if len(s) else None for s in sets],
-                "indexed": [s[:INDEXED].view(np.int64) for s in sets],
-                "sketch": [(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]})
+        # Only the texts at hand become Python objects, not the whole batch.
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, len(whole), 1000)):
+            sets = shingle_sets([t if isinstance(t, str) else "" for t in batch["text"].to_pylist()], width)
+            keys = [np.array([s.sum(dtype=np.uint64), _mix(s * np.uint64(3)).sum(dtype=np.uint64)]).tobytes()
+                    if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"], "n": pa.array([len(s) for s in sets], pa.int64()), "key": pa.array(keys, pa.binary()),
+                "indexed": pa.array([s[:INDEXED].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                "sketch": pa.array([(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())})
     return sketch
 
 
@@ -174,7 +176,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if percent < 80:
         raise ValueError("the sketch sizes are chosen for similarities of 80 percent or more")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = reliable(texts.mapInPandas(
+    sketched = reliable(texts.mapInArrow(
         _sketches(width), "id long, n long, key binary, indexed array<long>, sketch binary"))
 
     first = sketched.where("n > 0").groupBy("key").agg(F.min("id").alias("id"))

@@ -15,13 +15,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendgauge.llm.common import CACHED
+from spendgauge.llm.common import CACHED, free_unused_memory
 
 DOCUMENT_END = 1
 SENTENCE_CUT, OTHER_CUT = 4, 16
@@ -29,6 +29,7 @@ SENTENCE_CUT, OTHER_CUT = 4, 16
 CUT_STEP = 16
 BLOCK_TOKENS = 1 << 19
 CACHE_WORDS = 500_000
+LEARNED_WORDS = 1 << 12
 _BETWEEN = "\x01"
 _UNSPLIT = _BETWEEN + "\x1c\x1d\x1e\x1f"  # the last four are blank to str.split, but not to tokenizers
 
@@ -54,13 +55,13 @@ class WordEncoder:
         return np.concatenate([np.array(e.ids, "<u4") for e in found])
 
     def _learn(self, words: list[str]) -> None:
-        if not words:
-            return
-        lines = [f" {_BETWEEN} ".join(words[i:i + 64]) + f" {_BETWEEN}" for i in range(0, len(words), 64)]
-        ids = self._direct(lines)
-        stops = 4 * np.flatnonzero(ids == self.between)
-        starts = np.append(0, stops[:-1] + 4)
-        self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, starts.tolist(), stops.tolist())), strict=True))
+        # What the tokenizer returns takes far more room than the ids, so it gets a bounded number of words at a time.
+        for first in range(0, len(words), LEARNED_WORDS):
+            part = words[first:first + LEARNED_WORDS]
+            ids = self._direct([f" {_BETWEEN} ".join(part[i:i + 64]) + f" {_BETWEEN}" for i in range(0, len(part), 64)])
+            stops = 4 * np.flatnonzero(ids == self.between)
+            starts = np.append(0, stops[:-1] + 4)
+            self.known.update(zip(part, map(ids.tobytes().__getitem__, map(slice, starts.tolist(), stops.tolist())), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > CACHE_WORDS:
@@ -153,17 +154,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     id_type = docs.schema[id_col].dataType.simpleString()
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_unused_memory()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread keeps memory
         encoder = word_encoder(definition.value)
         base, used = TaskContext.get().partitionId() << 33, 0
         segments: list[tuple] = []
+        schema = None
 
-        def rows(pieces: list[tuple]) -> pd.DataFrame:
-            return pd.DataFrame([(doc, start, len(ids), ids.tobytes(), size, base + used + sequence, offset)
-                                 for sequence, offset, doc, start, ids, size in pieces],
-                                columns=[id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+        def rows(pieces: list[tuple]) -> pa.RecordBatch:
+            found = [(doc, start, len(ids), ids.tobytes(), size, base + used + sequence, offset)
+                     for sequence, offset, doc, start, ids, size in pieces]
+            columns = zip(*found, strict=True) if found else [()] * len(schema)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
-        def flush() -> pd.DataFrame:
+        def flush() -> pa.RecordBatch:
             nonlocal segments, used
             ids = np.concatenate([s[2] for s in segments])
             ends = np.cumsum([len(s[2]) for s in segments])
@@ -176,10 +181,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
 
         waiting = 0
         for batch in batches:
+            schema = pa.schema([(id_col, batch.schema.field("id").type), ("start", pa.int64()), ("length", pa.int64()),
+                                ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
+            # Only the texts at hand become Python objects, not the whole batch.
             for first in range(0, len(batch), 256):
-                part = batch.iloc[first:first + 256]
-                texts = [t if isinstance(t, str) else "" for t in part["text"]]
-                for doc_id, ids in zip(part["id"], encoder.encode(texts), strict=True):
+                part = batch.slice(first, 256)
+                texts = [t if isinstance(t, str) else "" for t in part["text"].to_pylist()]
+                for doc_id, ids in zip(part["id"].to_pylist(), encoder.encode(texts), strict=True):
                     ids = np.append(ids, np.uint32(DOCUMENT_END)).astype("<u4")
                     segments.append((doc_id, 0, ids, len(ids)))
                     waiting += len(ids)
@@ -193,7 +201,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                 cuts.append(cuts[-1] + min(capacity, 1 << (left - cuts[-1]).bit_length() - 1))
             yield rows(_pieces(segments, cuts[1:]))
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         pack, f"`{id_col}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 

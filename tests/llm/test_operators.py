@@ -67,6 +67,17 @@ def test_packing_holds_every_token_once(documents, capacity):
         assert (own["doc_tokens"] == len(ids)).all()
 
 
+def test_new_words_reach_the_tokenizer_a_bounded_number_at_a_time(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    sizes, direct = [], encoder._direct
+    monkeypatch.setattr(encoder, "_direct", lambda texts: sizes.append(sum(len(t.split()) for t in texts)) or direct(texts))
+    text = " ".join(f"w{i:x}" for i in range(30_000))
+    found = encoder.encode([text])[0].tolist()
+    assert max(sizes) <= 10_000
+    assert found == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_cuts_cost_as_little_as_the_best_choice():
     rng = random.Random(3)
     for _ in range(200):
